@@ -4,7 +4,8 @@ A window ordered over the whole table runs in one task.  Here rows are range
 partitioned on the ordering instead: each range is ordered on its own, the
 per-range totals (one row per range) give every range its starting offset,
 and the two are added.  The range assignment is checkpointed once so both
-uses of it agree even if tasks are retried.
+uses of it agree even if tasks are retried.  Values summed are integers
+(counts), so the totals are exact.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tessera.session import checkpoint
 
@@ -24,14 +26,59 @@ def _num_ranges(df: DataFrame, num_ranges: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def _exclusive_sums(group_by: Sequence[str], value: str, out: str):
+    """Per-partition function: running sums of ``value`` before each row, restarting
+    whenever the ``group_by`` values change.  Rows arrive sorted; batches carry
+    the running sum across their boundary."""
+
+    def run(batches):
+        import numpy as np
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        last_key, carry = None, 0
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
+                yield batch.append_column(out, pa.array([], pa.int64()))
+                continue
+            v = np.asarray(batch.column(value).to_numpy(zero_copy_only=False), dtype=np.int64)
+            starts = np.zeros(n, dtype=bool)
+            starts[0] = True
+            for g in group_by:
+                col = batch.column(g)
+                if n > 1:
+                    after, before = col.slice(1), col.slice(0, n - 1)
+                    differ = pc.or_(pc.fill_null(pc.not_equal(after, before), False),
+                                    pc.xor(pc.is_null(after), pc.is_null(before)))
+                    starts[1:] |= np.asarray(differ.to_numpy(zero_copy_only=False), dtype=bool)
+            segment = np.cumsum(starts) - 1
+            first_rows = np.flatnonzero(starts)
+            inclusive = np.cumsum(v)
+            before_segment = inclusive[first_rows] - v[first_rows]
+            exclusive = inclusive - v - before_segment[segment]
+            first_key = tuple(batch.column(g)[0].as_py() for g in group_by)
+            if last_key is not None and first_key == last_key:
+                exclusive[segment == 0] += carry
+            carry = int(exclusive[-1] + v[-1])
+            last_key = tuple(batch.column(g)[n - 1].as_py() for g in group_by)
+            yield batch.append_column(out, pa.array(exclusive, pa.int64()))
+
+    return run
+
+
 def running_total_before(df: DataFrame, order_by: Sequence[Column], value: str,
                          out: str, group_by: Sequence[str] = (),
                          num_ranges: int | None = None) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over rows ordered before each row.
+    """Add ``out``: the sum of the integer ``value`` over rows ordered before each row.
 
     Rows are ordered by ``order_by`` within each ``group_by`` group.  The
     ordering must be unique within a group (aggregate ties first), so "before"
     is well defined.  A large group spreads over several ranges.
+
+    Each stored range is one partition, so the within-range sums are a local
+    sort and one pass over Arrow batches; the only other work is the
+    per-range totals.  No step moves the rows again after the range split.
     """
     n = _num_ranges(df, num_ranges)
     group_cols = [F.col(g) for g in group_by]
@@ -48,9 +95,9 @@ def running_total_before(df: DataFrame, order_by: Sequence[Column], value: str,
     if not group_by:
         offsets = F.broadcast(offsets)
 
-    within = Window.partitionBy(_PART, *group_cols).orderBy(*order_by).rowsBetween(
-        Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_within", F.coalesce(F.sum(value).over(within), F.lit(0)))
+    schema = StructType(ranged.schema.fields + [StructField("_within", LongType(), False)])
+    local = (ranged.sortWithinPartitions(*group_cols, *order_by)
+                   .mapInArrow(_exclusive_sums(list(group_by), value, "_within"), schema))
     cond = [local[_PART] == offsets[_PART]] + [local[g].eqNullSafe(offsets[g]) for g in group_by]
     joined = local.join(offsets, cond, "inner")
     keep = [local[c] for c in df.columns]

@@ -95,3 +95,18 @@ def test_predict_job_writes_ordered_predictions(spark, scratch):
     nulls = test.where(F.col("toefl_score").isNull() | F.col("lor").isNull() | F.col("cgpa").isNull())
     ids = {r.serial_no for r in nulls.collect()}
     assert all(r.prediction is None for r in out.collect() if r.serial_no in ids)
+
+
+def test_running_totals_restart_per_group_across_ranges(spark):
+    from tessera.operators.ranking import running_total_before
+    rows = [(g, k, (k * 7 + len(g or "")) % 5) for g in ("a", "b", None) for k in range(200)]
+    df = spark.createDataFrame(rows, "g string, k int, v bigint")
+    got = running_total_before(df, [F.col("k").asc()], "v", "before", group_by=["g"],
+                               num_ranges=7).collect()
+    want = {}
+    for g in ("a", "b", None):
+        acc = 0
+        for k in range(200):
+            want[(g, k)] = acc
+            acc += (k * 7 + len(g or "")) % 5
+    assert {(r.g, r.k): r.before for r in got} == want
