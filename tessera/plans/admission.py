@@ -108,6 +108,24 @@ def admission_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores
 
 
+def out_of_fold_predictions(train: DataFrame, k: int = K) -> DataFrame:
+    """``(serial_no, fold, chance_of_admit, prediction)`` for every row in a fold,
+    predicted by the model that did not see that fold."""
+    folded = ls.assign_folds(train, ORDER, k)
+    _, weights = ls.cross_validate(folded, FEATURES, LABEL, k)
+    fold = F.col("fold")
+    pred = None
+    for f, w in enumerate(weights):
+        branch = ls.prediction(FEATURES, w)
+        pred = F.when(fold == f, branch) if pred is None else pred.when(fold == f, branch)
+    return folded.where(fold.isNotNull()).select(ORDER, "fold", LABEL, pred.alias("prediction"))
+
+
+def admission_cv_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-fold predictions of the five-fold cross-validation, for residual analysis."""
+    return out_of_fold_predictions(_train(spark, data_dir))
+
+
 def run_predict_job(spark: SparkSession, train_path: str, test_path: str, out_dir: str,
                     k: int = K) -> DataFrame:
     """Cross-validate on the training rows, refit on all of them, predict the test rows.

@@ -10,6 +10,8 @@ comments.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -278,20 +280,36 @@ def comment_tfidf_auc_all_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate_targets(train, test, LABELS)
 
 
-def comment_tfidf_size_sweep(spark: SparkSession, data_dir: str,
-                             sizes: list[int] | None = None) -> DataFrame:
-    """Held-out ROC area per (bucket count, target), refitting IDF for each count."""
-    train_tokens, test_tokens = _tokens(_train(spark, data_dir)), _tokens(_test(spark, data_dir))
-    out = None
-    for n in sizes or SWEEP_SIZES:
+def tfidf_size_sweep(train_tokens: DataFrame, test_tokens: DataFrame, sizes: list[int],
+                     parallelism: int = 5) -> DataFrame:
+    """Held-out ROC area per (bucket count, target), refitting IDF for each count.
+
+    Bucket counts are independent, so up to ``parallelism`` of them are
+    featurised and fitted at the same time; each runs its six target fits
+    concurrently as well.  Each fit caches its own training blocks, which the
+    20,000-row training cap keeps small.
+    """
+    def one(n: int) -> DataFrame:
         train, test = tfidf_features(train_tokens, test_tokens, n)
         part = evaluate_targets(train, test, LABELS).select(
             F.lit(n).cast("int").alias("num_features"), "*")
-        part = checkpoint(part)
-        out = part if out is None else out.unionByName(part)
+        return checkpoint(part)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(sizes)))) as pool:
+        parts = list(pool.map(one, sizes))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out
 
 
+def comment_tfidf_size_sweep(spark: SparkSession, data_dir: str,
+                             sizes: list[int] | None = None) -> DataFrame:
+    """Held-out ROC area per (bucket count, target) for 512 to 8,192 buckets."""
+    return tfidf_size_sweep(_tokens(_train(spark, data_dir)), _tokens(_test(spark, data_dir)),
+                            sizes or SWEEP_SIZES)
+
+
 def word2vec_model(spark: SparkSession, train_tokens: DataFrame):
     n_docs = train_tokens.count()
     return tx.fit_word2vec(train_tokens, num_partitions=tx.word2vec_partitions(spark, n_docs))

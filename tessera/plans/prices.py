@@ -166,6 +166,31 @@ PRICE_MOMENTS_BY_CHUNK_SQL = ("SELECT chunk, count(price) AS n, avg(price) AS me
                               + ") GROUP BY chunk")
 
 
+def chunk_quality(lines: DataFrame) -> DataFrame:
+    """``(chunk, n_lines, n_valid, n_quarantined)`` per price file, from one scan."""
+    parsed = parse_prices(lines)
+    valid = F.col("price").isNotNull()
+    return parsed.groupBy("chunk").agg(F.count(F.lit(1)).alias("n_lines"),
+                                       F.count_if(valid).alias("n_valid"),
+                                       F.count_if(~valid).alias("n_quarantined"))
+
+
+def price_chunk_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line counts per price file: all, valid and quarantined, to find bad exports."""
+    return chunk_quality(_price_lines(spark, data_dir))
+
+
+PRICE_CHUNK_QUALITY_SQL = """
+SELECT chunk, count(*) AS n_lines,
+       count(*) FILTER (WHERE v) AS n_valid, count(*) FILTER (WHERE NOT v) AS n_quarantined
+FROM (SELECT chunk, coalesce(regexp_full_match(trim(line, ' \t\r\n'), '[+-]?[0-9]+')
+                             AND TRY_CAST(trim(line, ' \t\r\n') AS BIGINT) IS NOT NULL,
+                             false) AS v
+      FROM price_lines)
+GROUP BY chunk
+"""
+
+
 def store_chunk_summaries(lines: DataFrame, path: str) -> None:
     chunk_summaries(lines).write.mode("overwrite").parquet(path)
 

@@ -110,3 +110,17 @@ def test_running_totals_restart_per_group_across_ranges(spark):
             want[(g, k)] = acc
             acc += (k * 7 + len(g or "")) % 5
     assert {(r.g, r.k): r.before for r in got} == want
+
+
+def test_out_of_fold_predictions_match_numpy(spark):
+    pdf = _numpy_rows(spark)
+    X, y = pdf[A.FEATURES].to_numpy(float), pdf[A.LABEL].to_numpy(float)
+    n, size = len(y), len(y) // 5
+    got = {r.serial_no: r for r in A.admission_cv_predictions(spark, data_dir()).collect()}
+    assert len(got) == 5 * size
+    for f in range(5):
+        test = np.zeros(n, bool)
+        test[f * size:(f + 1) * size] = True
+        w, *_ = np.linalg.lstsq(X[~test], y[~test], rcond=None)
+        for s, p in zip(pdf.serial_no[test], X[test] @ w):
+            assert got[s].fold == f and got[s].prediction == pytest.approx(p, rel=1e-6)
