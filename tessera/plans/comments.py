@@ -206,10 +206,41 @@ def score_roc_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "target string, n bigint, n_positive bigint, roc_auc double")
 
 
+def length_auc_by_split(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Exact ROC area of comment length per (split, target), scored labels only."""
+    both = (_length_scores(train).withColumn("split", F.lit("train"))
+            .unionByName(_length_scores(test).withColumn("split", F.lit("test"))))
+    return roc_auc(both, "score", "label", group_by=["split", "target"])
+
+
+def comment_length_auc_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC area of comment length per target on training and test comments side by side,
+    to check that the fixed score behaves alike on both."""
+    return length_auc_by_split(_train(spark, data_dir), _test(spark, data_dir))
+
+
 _TEST_UNPIVOTED_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS target, length(comment_text) AS s, {t} AS label FROM ("
     + COMMENT_TEST_PREPARE_SQL + ")" for t in LABELS)
 
+_SPLIT_UNPIVOTED_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{split}' AS split, '{t}' AS target, length(comment_text) AS s, {t} AS label "
+    f"FROM ({sql})" for split, sql in [("train", COMMENT_TRAIN_PREPARE_SQL),
+                                        ("test", COMMENT_TEST_PREPARE_SQL)] for t in LABELS)
+
+COMMENT_LENGTH_AUC_BY_SPLIT_SQL = f"""
+WITH u AS ({_SPLIT_UNPIVOTED_SQL}),
+g AS (SELECT split, target, s, sum(CASE WHEN label = 1 THEN 1 ELSE 0 END) AS pos,
+             sum(CASE WHEN label = 0 THEN 1 ELSE 0 END) AS neg
+      FROM u WHERE label IN (0, 1) GROUP BY split, target, s),
+r AS (SELECT *, coalesce(sum(neg) OVER (PARTITION BY split, target ORDER BY s
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM g)
+SELECT split, target, CAST(sum(pos) + sum(neg) AS BIGINT) AS n, CAST(sum(pos) AS BIGINT) AS n_positive,
+       CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+            THEN sum(pos * (below + neg / 2.0)) / (sum(pos) * sum(neg)) END AS roc_auc
+FROM r GROUP BY split, target
+"""
+
 SCORE_ROC_AUC_SQL = f"""
 WITH u AS ({_TEST_UNPIVOTED_SQL}),
 g AS (SELECT target, s, sum(CASE WHEN label = 1 THEN 1 ELSE 0 END) AS pos,

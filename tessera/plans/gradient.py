@@ -74,9 +74,9 @@ FROM regression_points
 def gd_sql_scoring_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every point through SQL with the model registered as a session function."""
     name = given_model().register_sql_function(spark, "linear_score")
-    view = "regression_points_" + work_dir(spark, "v").rsplit("-", 1)[-1]
-    read_table(spark, data_dir, "regression_points").createOrReplaceTempView(view)
-    return spark.sql(f"SELECT point_id, {name}(features) AS prediction FROM {view}")
+    points_table = read_table(spark, data_dir, "regression_points")
+    return spark.sql(f"SELECT point_id, {name}(features) AS prediction FROM {{points}}",
+                     points=points_table)
 
 
 GD_SQL_SCORING_FUNCTION_SQL = GD_PREDICT_SQL

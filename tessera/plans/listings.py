@@ -79,3 +79,28 @@ SELECT neighbourhood_group, room_type, count(price) AS n, avg(price) AS mean,
        var_pop(price) AS variance
 FROM listings WHERE price IS NOT NULL GROUP BY neighbourhood_group, room_type
 """
+
+
+def host_concentration(listings: DataFrame) -> DataFrame:
+    """``(host_id, n_listings, share)``: listings per host and their share of all rows.
+
+    The total is a scalar subquery, so the per-host counts are never joined
+    back to the rows; a host holding many listings is one partial count per
+    task.
+    """
+    total = listings.agg(F.count(F.lit(1))).scalar()
+    per_host = listings.groupBy("host_id").agg(F.count(F.lit(1)).alias("n_listings"))
+    return per_host.select("host_id", "n_listings",
+                           (F.col("n_listings") / total).alias("share"))
+
+
+def listing_host_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings per host with each host's share of all listings, largest first."""
+    return host_concentration(_listings(spark, data_dir)).orderBy(F.col("n_listings").desc(),
+                                                                  F.col("host_id").asc())
+
+
+LISTING_HOST_CONCENTRATION_SQL = """
+SELECT host_id, count(*) AS n_listings, count(*) / (SELECT count(*) FROM listings) AS share
+FROM listings GROUP BY host_id ORDER BY n_listings DESC, host_id
+"""

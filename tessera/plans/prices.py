@@ -10,6 +10,7 @@ same answer.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.operators.moments import merge_moments, moments
@@ -231,7 +232,8 @@ class ChunkSummaryTable:
     def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.schema("version bigint").parquet(f"{self.path}/commits")
-        except Exception:
+        except AnalysisException:
+            # No commit yet: the log folder does not exist.
             return None
 
     def latest_version(self) -> int:

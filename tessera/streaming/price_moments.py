@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -72,5 +73,6 @@ def result(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The latest running moments; n = 0 before any valid price has arrived."""
     try:
         return spark.read.schema(RESULT_SCHEMA).parquet(paths.result)
-    except Exception:
+    except AnalysisException:
+        # Nothing written yet: no batch has run.
         return spark.createDataFrame([(0, None, None)], RESULT_SCHEMA)

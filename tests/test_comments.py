@@ -18,6 +18,7 @@ SQL_CASES = [
     (C.toxic_comments, C.TOXIC_COMMENTS_SQL),
     (C.comment_label_balance, C.COMMENT_LABEL_BALANCE_SQL),
     (C.score_roc_auc, C.SCORE_ROC_AUC_SQL),
+    (C.comment_length_auc_by_split, C.COMMENT_LENGTH_AUC_BY_SPLIT_SQL),
 ]
 
 
