@@ -55,10 +55,18 @@ def _summary_upsert(spark: SparkSession, data: str, out: str) -> None:
     table.overall().show()
 
 
-def _admission(spark: SparkSession, data: str, out: str) -> None:
-    root = data.rstrip("/")
-    admission.run_predict_job(spark, f"{root}/admission_train.parquet",
-                              f"{root}/admission_test.parquet", out)
+def _admission(spark: SparkSession, data: str, out: str, train: str | None = None,
+               test: str | None = None) -> None:
+    root = data.rstrip("/") if data else None
+    admission.run_predict_job(spark, train or f"{root}/admission_train.parquet",
+                              test or f"{root}/admission_test.parquet", out)
+
+
+def _listing_check(spark: SparkSession, data: str, out: str) -> None:
+    """Store the check, then fail the run if any listing has no price."""
+    result = listings.listing_price_check(spark, data)
+    result.write.mode("overwrite").parquet(out)
+    listings.assert_price_check(spark.read.parquet(out))
 
 
 def _load_artists(spark: SparkSession, data: str, out: str) -> None:
@@ -84,7 +92,7 @@ JOBS: dict[str, Callable[[SparkSession, str, str], None]] = {
     "price_variance_report": _price_report(True),
     "price_moments_by_chunk": _parquet(prices.price_moments_by_chunk),
     "price_summary_upsert": _summary_upsert,
-    "listing_price_check": _parquet(listings.listing_price_check),
+    "listing_price_check": _listing_check,
     "listing_null_counts": _parquet(listings.listing_null_counts),
     "admission_predict_job": _admission,
     "gd_fit": _parquet(gradient.gd_fit),
@@ -99,11 +107,16 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", nargs="?", choices=sorted(JOBS))
     parser.add_argument("--data", help="folder holding <table>.parquet inputs")
     parser.add_argument("--out", help="output folder")
+    parser.add_argument("--train", help="admission_predict_job: training table location")
+    parser.add_argument("--test", help="admission_predict_job: test table location")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list or not args.job:
         print("\n".join(sorted(JOBS)))
         return
+    if args.job == "admission_predict_job" and args.train and args.test and args.out:
+        _admission(build_session(), args.data, args.out, args.train, args.test)
+        return
     if not (args.data and args.out):
         parser.error("--data and --out are required")
     spark = build_session()

@@ -67,3 +67,19 @@ def test_ranking_written_in_position_order(spark, scratch):
     import pandas as pd
     positions = pd.concat([pd.read_parquet(f) for f in files]).position.tolist()
     assert positions == sorted(positions) and positions[0] == 1
+
+
+def test_listing_check_job_fails_on_missing_prices(spark, scratch):
+    import pytest
+    with pytest.raises(ValueError):
+        jobs.JOBS["listing_price_check"](spark, data_dir(), scratch + "/check")
+    stored = spark.read.parquet(scratch + "/check").first()
+    assert stored.n_null_price > 0 and stored.passed is False
+
+
+def test_admission_cli(spark, scratch):
+    d = data_dir()
+    jobs.main(["admission_predict_job", "--train", f"{d}/admission_train.parquet",
+               "--test", f"{d}/admission_test.parquet", "--out", scratch + "/adm"])
+    lines = _text(scratch + "/adm/predictions").splitlines()
+    assert len(lines) == spark.read.parquet(f"{d}/admission_test.parquet").count()
