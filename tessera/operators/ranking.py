@@ -139,9 +139,41 @@ def rows_at_max(df: DataFrame, value: str) -> DataFrame:
     return df.where(F.col(value) == top)
 
 
-def kth_smallest(df: DataFrame, column: str, k: int) -> Column:
+def _first_rows(k: int):
+    """Per-partition function: keep the first ``k`` rows of a sorted partition."""
+
+    def run(batches):
+        left = k
+        for batch in batches:
+            if left > 0:
+                head = batch.slice(0, left)
+                left -= head.num_rows
+                yield head
+
+    return run
+
+
+def smallest_values(df: DataFrame, column: str, k: int, fan_in: int = 64) -> DataFrame:
+    """The ``k`` smallest non-null values of ``column``, as a one-column DataFrame.
+
+    Each partition keeps its own ``k`` smallest values; while more than
+    ``fan_in`` partitions remain, the survivors are shuffled into ``fan_in``
+    times fewer partitions and cut to ``k`` again.  The final merge therefore
+    reads at most ``fan_in * k`` values, however many partitions the input has.
+    """
+    values = df.select(column).where(F.col(column).isNotNull())
+    parts = values.rdd.getNumPartitions()
+    while parts > fan_in:
+        values = (values.sortWithinPartitions(column)
+                        .mapInArrow(_first_rows(k), values.schema))
+        parts = -(-parts // fan_in)
+        values = values.repartition(parts)
+    return values.orderBy(F.col(column).asc()).limit(k)
+
+
+def kth_smallest(df: DataFrame, column: str, k: int, fan_in: int = 64) -> Column:
     """A scalar column: the k-th smallest value of ``column`` (the largest if fewer rows).
 
-    Only the one column travels to the final top-k merge.
+    Only the one column takes part, through :func:`smallest_values`.
     """
-    return df.select(column).orderBy(F.col(column).asc()).limit(k).agg(F.max(column)).scalar()
+    return smallest_values(df, column, k, fan_in).agg(F.max(column)).scalar()

@@ -48,3 +48,13 @@ def test_kth_smallest(spark):
     df = spark.createDataFrame([(f"{i:03d}",) for i in range(50)], "id string")
     assert df.where(F.col("id") <= ranking.kth_smallest(df, "id", 10)).count() == 10
     assert df.where(F.col("id") <= ranking.kth_smallest(df, "id", 500)).count() == 50
+
+
+@pytest.mark.parametrize("fan_in", [2, 64])
+def test_smallest_values_tree(spark, fan_in):
+    df = spark.createDataFrame([(f"{(i * 37) % 1000:04d}",) for i in range(1000)],
+                               "id string").repartition(9)
+    got = [r.id for r in ranking.smallest_values(df, "id", 25, fan_in=fan_in).collect()]
+    assert sorted(got) == [f"{i:04d}" for i in range(25)]
+    cut = ranking.kth_smallest(df, "id", 25, fan_in=fan_in)
+    assert df.where(F.col("id") <= cut).count() == 25
