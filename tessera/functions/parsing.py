@@ -37,7 +37,7 @@ def strict_boolean(c: Column) -> Column:
 
 
 def null_marker(c: Column, marker: str = "\\N") -> Column:
-    """NULL where the field is exactly ``marker`` (Hive's text NULL), else the field."""
+    """NULL where the field is exactly ``marker`` (the usual text NULL marker), else the field."""
     return F.when(c != F.lit(marker), c)
 
 

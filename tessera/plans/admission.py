@@ -1,7 +1,7 @@
 """Admission-chance regression: least squares, contiguous folds and predictions.
 
-The default feature list includes the applicant's serial number, as the
-original job did, and the fit has no intercept; both are parameters.  Fold f
+The default feature list includes the applicant's serial number, and the fit
+has no intercept; both are parameters.  Fold f
 is scored on its own held-out block, and the final model is refit on every
 usable training row.
 """

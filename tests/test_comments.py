@@ -44,7 +44,7 @@ def test_tokenizer_edge_cases(spark):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_tokens_match_reference_split(spark, scale):
+def test_tokens_match_plain_split(spark, scale):
     got = {(r.split, r.id): r.tokens for r in C.comment_tokenize(spark, data_dir(scale)).collect()}
     import pandas as pd
     d = data_dir(scale)
