@@ -48,6 +48,11 @@ def _price_report(variance: bool):
     return run
 
 
+def _text_prices(spark: SparkSession, data: str, out: str) -> None:
+    """``--data`` is a folder of text files holding one integer price per line."""
+    prices.run_text_price_report(spark, data, out)
+
+
 def _summary_upsert(spark: SparkSession, data: str, out: str) -> None:
     """Upsert the chunks found in ``data`` into the summary table at ``out``."""
     table = prices.ChunkSummaryTable(spark, out)
@@ -91,6 +96,7 @@ JOBS: dict[str, Callable[[SparkSession, str, str], None]] = {
     "price_mean_report": _price_report(False),
     "price_variance_report": _price_report(True),
     "price_moments_by_chunk": _parquet(prices.price_moments_by_chunk),
+    "price_text_moments": _text_prices,
     "price_summary_upsert": _summary_upsert,
     "listing_price_check": _listing_check,
     "listing_null_counts": _parquet(listings.listing_null_counts),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.operators import least_squares as ls
 from tessera.session import read_table, work_dir
+from tessera.sources.csv import read_numeric_csv
 from tessera.sources.sinks import write_text_report, write_values_in_order
 
 FEATURES = ["serial_no", "gre_score", "toefl_score", "university_rating", "sop", "lor",
@@ -126,6 +127,18 @@ def admission_cv_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return out_of_fold_predictions(_train(spark, data_dir))
 
 
+def read_applicants(spark: SparkSession, path: str) -> DataFrame:
+    """Applicant rows from Parquet, or from a headed CSV (``.csv``) read by position.
+
+    CSV fields are the serial number, the seven scores and the admission
+    chance, in that order; a missing chance is NULL.
+    """
+    if path.lower().endswith(".csv"):
+        rows = read_numeric_csv(spark, path, FEATURES + [LABEL])
+        return rows.withColumn(ORDER, F.col(ORDER).cast("bigint"))
+    return spark.read.parquet(path)
+
+
 def run_predict_job(spark: SparkSession, train_path: str, test_path: str, out_dir: str,
                     k: int = K) -> DataFrame:
     """Cross-validate on the training rows, refit on all of them, predict the test rows.
@@ -135,11 +148,11 @@ def run_predict_job(spark: SparkSession, train_path: str, test_path: str, out_di
     header).  A test row with a missing feature gets a NULL prediction.
     Returns the stored predictions as ``(serial_no, prediction)``.
     """
-    train = usable(spark.read.parquet(train_path))
+    train = usable(read_applicants(spark, train_path))
     scores, _ = cross_validation(train, k)
     write_fold_report(scores, f"{out_dir}/cv_report")
     w = ls.fit(train, FEATURES, LABEL)
-    test = spark.read.parquet(test_path)
+    test = read_applicants(spark, test_path)
     predicted = test.select(ORDER, ls.prediction(FEATURES, w).alias("prediction"))
     predicted.write.mode("overwrite").parquet(f"{out_dir}/scored")
     stored = spark.read.parquet(f"{out_dir}/scored")

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tessera.operators.moments import merge_moments, moments
 from tessera.session import read_table, work_dir
 from tessera.sources.sinks import write_text_report
-from tessera.sources.text_lines import parse_integer_lines, quarantined_lines, valid_integers
+from tessera.sources.text_lines import (parse_integer_lines, quarantined_lines, read_lines,
+                                        valid_integers)
 
 PRICE_LINE_SCHEMA = "chunk string, line_no bigint, line string"
 SUMMARY_SCHEMA = "chunk string, n bigint, mean double, variance double"
@@ -125,6 +126,28 @@ def run_price_report(lines: DataFrame, out_dir: str, variance: bool) -> DataFram
     return stored
 
 
+def require_all_valid(lines: DataFrame) -> None:
+    """Raise if any line is not one integer (for inputs that must be clean)."""
+    bad = quarantine(lines)
+    first = bad.first()
+    if first is not None:
+        raise ValueError(f"{bad.count()} lines are not integers; first: {first['chunk']} "
+                         f"line {first['line_no']}: {first['line']!r}")
+
+
+def run_text_price_report(spark: SparkSession, path: str, out_dir: str,
+                          strict: bool = False) -> DataFrame:
+    """Moments of the prices in plain text files, one integer per line.
+
+    Each file is a chunk.  With ``strict`` any line that is not an integer
+    fails the run instead of going to the quarantine.
+    """
+    lines = read_lines(spark, path)
+    if strict:
+        require_all_valid(lines)
+    return run_price_report(lines, out_dir, variance=True)
+
+
 def price_mean_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of all valid prices, with the quarantine and a text report stored."""
     return run_price_report(_price_lines(spark, data_dir), work_dir(spark, "price-mean"), False)

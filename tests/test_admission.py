@@ -124,3 +124,23 @@ def test_out_of_fold_predictions_match_numpy(spark):
         w, *_ = np.linalg.lstsq(X[~test], y[~test], rcond=None)
         for s, p in zip(pdf.serial_no[test], X[test] @ w):
             assert got[s].fold == f and got[s].prediction == pytest.approx(p, rel=1e-6)
+
+
+def test_predict_job_reads_csv(spark, scratch):
+    # Made-up applicants for the test, in the headed CSV layout with CRLF line ends.
+    train = os.path.join(scratch, "train.csv")
+    test = os.path.join(scratch, "test.csv")
+    rng = np.random.default_rng(3)
+    with open(train, "w", newline="") as f:
+        f.write("Serial No.,GRE,TOEFL,Rating,SOP,LOR ,CGPA,Research,Chance of Admit \r\n")
+        for i in range(1, 41):
+            x = rng.random(7)
+            f.write(",".join([str(i)] + [f"{v:.4f}" for v in x] + [f"{x.sum() / 7:.4f}"]) + "\r\n")
+    with open(test, "w", newline="") as f:
+        f.write("Serial No.,GRE,TOEFL,Rating,SOP,LOR ,CGPA,Research\r\n")
+        for i in range(41, 46):
+            f.write(",".join([str(i)] + ["0.5"] * 7) + "\r\n")
+    out = A.run_predict_job(spark, train, test, scratch + "/job")
+    got = sorted((r.serial_no, r.prediction) for r in out.collect())
+    assert [s for s, _ in got] == [41, 42, 43, 44, 45]
+    assert all(abs(p - 0.5) < 0.05 for _, p in got)
