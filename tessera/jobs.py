@@ -113,8 +113,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", nargs="?", choices=sorted(JOBS))
     parser.add_argument("--data", help="folder holding <table>.parquet inputs")
     parser.add_argument("--out", help="output folder")
-    parser.add_argument("--train", help="admission_predict_job: training table location")
-    parser.add_argument("--test", help="admission_predict_job: test table location")
+    parser.add_argument("--train", help="training input location (admission_predict_job, "
+                                        "comment_tfidf_auc from CSV)")
+    parser.add_argument("--test", help="test input location")
+    parser.add_argument("--labels", help="comment_tfidf_auc: test label CSV location")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list or not args.job:
@@ -123,6 +125,11 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "admission_predict_job" and args.train and args.test and args.out:
         _admission(build_session(), args.data, args.out, args.train, args.test)
         return
+    if args.job == "comment_tfidf_auc" and args.train and args.test and args.labels and args.out:
+        spark = build_session()
+        result = comments.tfidf_auc_from_csv(spark, args.train, args.test, args.labels)
+        result.write.mode("overwrite").parquet(args.out)
+        return
     if not (args.data and args.out):
         parser.error("--data and --out are required")
     spark = build_session()

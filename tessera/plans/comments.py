@@ -22,6 +22,7 @@ from tessera.operators.auc import binned_roc_auc, roc_auc
 from tessera.operators.classification import evaluate_targets, fit_targets, score_targets
 from tessera.operators.ranking import kth_smallest
 from tessera.session import checkpoint, read_table
+from tessera.sources.csv import read_quoted_csv
 
 # The six label columns, in their usual reporting order.
 LABELS = ["toxic", "severe_toxic", "obscene", "threat", "insult", "identity_hate"]
@@ -341,6 +342,25 @@ def comment_tfidf_size_sweep(spark: SparkSession, data_dir: str,
                             sizes or SWEEP_SIZES)
 
 
+def tfidf_auc_from_csv(spark: SparkSession, train_csv: str, test_csv: str, labels_csv: str,
+                       num_features: int = NUM_FEATURES) -> DataFrame:
+    """Held-out ROC area per target from the raw headed, quoted, multi-line CSV files.
+
+    Every field is read as a string by position: training files hold id,
+    comment_text and the six labels; test files id and comment_text; label
+    files id and the six labels.  The text files cannot be split, so the
+    rows are spread over the cluster before tokenising.
+    """
+    parallelism = spark.sparkContext.defaultParallelism
+    train_raw = read_quoted_csv(spark, train_csv, ["id", "comment_text", *LABELS])
+    test_raw = read_quoted_csv(spark, test_csv, ["id", "comment_text"])
+    labels = read_quoted_csv(spark, labels_csv, ["id", *LABELS])
+    train = prepare_train(train_raw).repartition(parallelism)
+    test = prepare_test(test_raw, labels).repartition(parallelism)
+    tr, te = tfidf_features(_tokens(train), _tokens(test), num_features)
+    return evaluate_targets(tr, te, LABELS)
+
+
 def word2vec_model(spark: SparkSession, train_tokens: DataFrame):
     n_docs = train_tokens.count()
     return tx.fit_word2vec(train_tokens, num_partitions=tx.word2vec_partitions(spark, n_docs))

@@ -176,3 +176,21 @@ def test_cap_comes_before_null_drop(spark):
     raw = spark.createDataFrame(rows, cols)
     assert [r.id for r in C.prepare_train(raw, cap=2).collect()] == ["b"]
     assert sorted(r.id for r in C.prepare_train(raw, cap=None).collect()) == ["b", "c"]
+
+
+def test_tfidf_auc_from_csv(spark, scratch):
+    from tessera.sources.csv import write_quoted_csv
+    d = data_dir()
+    train = spark.read.parquet(os.path.join(d, "comments_train.parquet"))
+    test = spark.read.parquet(os.path.join(d, "comments_test.parquet"))
+    labels = spark.read.parquet(os.path.join(d, "comment_test_labels.parquet"))
+    for name, df in [("train", train), ("test", test), ("labels", labels)]:
+        write_quoted_csv(df.coalesce(1), os.path.join(scratch, name))
+    got = {r.target: r for r in C.tfidf_auc_from_csv(
+        spark, os.path.join(scratch, "train"), os.path.join(scratch, "test"),
+        os.path.join(scratch, "labels")).collect()}
+    want = {r.target: r for r in C.comment_tfidf_auc(spark, d).collect()}
+    for t in C.LABELS:
+        assert (got[t].n_train, got[t].n_test, got[t].n_test_positive) == \
+               (want[t].n_train, want[t].n_test, want[t].n_test_positive)
+        assert got[t].roc_auc == pytest.approx(want[t].roc_auc, abs=0.05)

@@ -24,12 +24,12 @@ def test_numeric_csv_by_position(spark, scratch):
 def test_quoted_csv_round_trip(spark, scratch):
     # Made-up comment text for the test, with the awkward characters real comments carry.
     tricky = 'line one\nline "two", with comma\\ and backslash '
-    df = spark.createDataFrame([("1", tricky), ("2", " lead"), ("3", "plain")],
-                               "id string, comment_text string")
+    df = spark.createDataFrame([("1", tricky), ("2", " lead"), ("3", "plain"), ("4", ""),
+                                ("5", None), ("6", "\n\n")], "id string, comment_text string")
     write_quoted_csv(df, scratch + "/q")
     back = {r.id: r.comment_text for r in
             read_quoted_csv(spark, scratch + "/q", ["id", "comment_text"]).collect()}
-    assert back == {"1": tricky, "2": " lead", "3": "plain"}
+    assert back == {"1": tricky, "2": " lead", "3": "plain", "4": "", "5": None, "6": "\n\n"}
 
 
 def test_result_csv_keeps_values(spark, scratch):
@@ -41,7 +41,8 @@ def test_result_csv_keeps_values(spark, scratch):
     assert text.splitlines()[1] == " seen live,3"
     assert '"",2' in text and "\n,1\n" in text and '"say ""hi"", ok",1' in text
     back = read_result_csv(spark, scratch + "/r", "tag string, cnt bigint")
-    assert " seen live" in {r.tag for r in back.collect()}
+    assert sorted(("<null>" if r.tag is None else r.tag, r.cnt) for r in back.collect()) == sorted(
+        [(" seen live", 3), ("", 2), ("<null>", 1), ('say "hi", ok', 1)])
 
 
 def test_text_report(spark, scratch):
