@@ -80,21 +80,18 @@ def toxic_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train(spark, data_dir).where(F.col("toxic") == 1).select("id", "comment_text")
 
 
-def _labels_sql(cols: str) -> str:
-    return ", ".join(f"TRY_CAST({t} AS INTEGER) AS {t}" for t in LABELS) if cols else ""
-
-
+_LABEL_CASTS = ", ".join(f"TRY_CAST({t} AS INTEGER) AS {t}" for t in LABELS)
 _NOT_NULL = " AND ".join(f"{c} IS NOT NULL" for c in ["id", "comment_text"] + LABELS)
 _CASTS_OK = " AND ".join(f"TRY_CAST({t} AS INTEGER) IS NOT NULL" for t in LABELS)
 
 COMMENT_TRAIN_PREPARE_SQL = f"""
-SELECT id, comment_text, {_labels_sql('x')}
+SELECT id, comment_text, {_LABEL_CASTS}
 FROM (SELECT * FROM comments_train ORDER BY id LIMIT {TRAIN_CAP})
 WHERE {_NOT_NULL} AND {_CASTS_OK}
 """
 
 COMMENT_TEST_PREPARE_SQL = f"""
-SELECT id, comment_text, {_labels_sql('x')}
+SELECT id, comment_text, {_LABEL_CASTS}
 FROM (SELECT c.id, c.comment_text, {", ".join("l." + t for t in LABELS)}
       FROM comments_test c JOIN comment_test_labels l ON c.id = l.id)
 WHERE {_NOT_NULL} AND {_CASTS_OK}

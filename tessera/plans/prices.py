@@ -153,12 +153,7 @@ def price_mean_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_price_report(_price_lines(spark, data_dir), work_dir(spark, "price-mean"), False)
 
 
-_VALID_PRICES_SQL = """
-SELECT chunk, line_no, TRY_CAST(trim(line, ' \t\r\n') AS BIGINT) AS price
-FROM price_lines
-WHERE regexp_full_match(trim(line, ' \t\r\n'), '[+-]?[0-9]+')
-  AND TRY_CAST(trim(line, ' \t\r\n') AS BIGINT) IS NOT NULL
-"""
+_VALID_PRICES_SQL = PRICE_LINES_PARSE_SQL
 
 PRICE_MEAN_REPORT_SQL = ("SELECT count(price) AS n, avg(price) AS mean FROM ("
                          + _VALID_PRICES_SQL + ")")
