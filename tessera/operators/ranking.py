@@ -20,12 +20,6 @@ from tessera.session import checkpoint
 _PART = "_range_part"
 
 
-def _num_ranges(df: DataFrame, num_ranges: int | None) -> int:
-    if num_ranges:
-        return num_ranges
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def _exclusive_sums(group_by: Sequence[str], value: str, out: str):
     """Per-partition function: running sums of ``value`` before each row, restarting
     whenever the ``group_by`` values change.  Rows arrive sorted; batches carry
@@ -80,10 +74,13 @@ def running_total_before(df: DataFrame, order_by: Sequence[Column], value: str,
     sort and one pass over Arrow batches; the only other work is the
     per-range totals.  No step moves the rows again after the range split.
     """
-    n = _num_ranges(df, num_ranges)
     group_cols = [F.col(g) for g in group_by]
-    ranged = (df.repartitionByRange(n, *group_cols, *order_by)
-                .withColumn(_PART, F.spark_partition_id()))
+    # Without a fixed count, adaptive execution may merge neighbouring small
+    # ranges; merged ranges stay contiguous, so the offsets remain right.
+    keys = [*group_cols, *order_by]
+    split = (df.repartitionByRange(num_ranges, *keys) if num_ranges
+             else df.repartitionByRange(*keys))
+    ranged = split.withColumn(_PART, F.spark_partition_id())
     ranged = checkpoint(ranged)
 
     totals = ranged.groupBy(_PART, *group_by).agg(F.sum(value).alias("_range_total"))
