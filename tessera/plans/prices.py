@@ -261,17 +261,23 @@ class ChunkSummaryTable:
         v = log.agg(F.max("version")).first()[0]
         return int(v or 0)
 
-    def current(self) -> DataFrame:
-        v = self.latest_version()
+    def current(self, version: int | None = None) -> DataFrame:
+        """The summary rows of ``version`` (default: the latest committed one)."""
+        v = self.latest_version() if version is None else version
         if v == 0:
             return self.spark.createDataFrame([], SUMMARY_SCHEMA)
         return self.spark.read.schema(SUMMARY_SCHEMA).parquet(f"{self.path}/versions/v={v}")
 
     def upsert(self, batch_lines: DataFrame) -> int:
-        """Apply one delivery of whole chunks; returns the committed version."""
-        version = self.latest_version() + 1
+        """Apply one delivery of whole chunks; returns the committed version.
+
+        One writer at a time: concurrent deliveries to the same table would
+        race for the next version number.
+        """
+        previous = self.latest_version()
+        version = previous + 1
         delivered = batch_lines.select("chunk").distinct()
-        kept = self.current().join(delivered, "chunk", "left_anti")
+        kept = self.current(previous).join(delivered, "chunk", "left_anti")
         fresh = chunk_summaries(batch_lines)
         nxt = kept.unionByName(fresh)
         nxt.write.mode("overwrite").parquet(f"{self.path}/versions/v={version}")
