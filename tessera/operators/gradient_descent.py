@@ -9,7 +9,8 @@ The mean gradient equals ``(X'X w - X'y) / n``.  For narrow features the fit
 therefore reads the data once, aggregating X'X and X'y in the JVM, and takes
 the steps on those (d+1)^2 numbers; the result is the same sequence of
 iterates as a pass per step.  Wider features take one aggregate pass per step
-over a cached projection.  Non-finite weights raise an error.
+over a cached projection.  Rows with a NULL label or features are left out;
+non-finite weights raise an error.
 """
 
 from __future__ import annotations
@@ -119,6 +120,7 @@ class GradientDescentRegression(Estimator, _GradientDescentParams, DefaultParams
     def _fit(self, dataset: DataFrame) -> "GradientDescentRegressionModel":
         self._validate_schema(dataset.schema)
         fcol, lcol = self.getFeaturesCol(), self.getLabelCol()
+        dataset = dataset.where(F.col(fcol).isNotNull() & F.col(lcol).isNotNull())
         rows = dataset.select(vector_to_array(F.col(fcol)).alias("x"),
                               F.col(lcol).cast("double").alias("y"))
         first = rows.select(F.size("x").alias("d")).first()

@@ -121,3 +121,22 @@ def test_pipeline_model_save_load(spark, scratch):
     a = {r.point_id: r.prediction for r in fitted.transform(raw).collect()}
     b = {r.point_id: r.prediction for r in loaded.transform(raw).collect()}
     assert a == b
+
+
+def test_rows_with_missing_values_are_left_out(spark):
+    from pyspark.ml.linalg import Vectors
+    from pyspark.sql.types import DoubleType, StructField, StructType
+    from pyspark.ml.linalg import VectorUDT
+    schema = StructType([StructField("features", VectorUDT()), StructField("label", DoubleType())])
+    clean = [(Vectors.dense([float(i % 7) / 7, float(i % 5) / 5]), 2.0 * (i % 7) / 7 + 1.0)
+             for i in range(50)]
+    dirty = clean + [(None, 1.0), (Vectors.dense([0.5, 0.5]), None)]
+    for solver_dim in (64, 0):
+        a = GradientDescentRegression(maxIter=30, stepSize=0.5)
+        b = GradientDescentRegression(maxIter=30, stepSize=0.5)
+        a._set(statsMaxDim=solver_dim)
+        b._set(statsMaxDim=solver_dim)
+        wa = a.fit(spark.createDataFrame(clean, schema))
+        wb = b.fit(spark.createDataFrame(dirty, schema))
+        np.testing.assert_allclose(wa.coefficients.toArray(), wb.coefficients.toArray(), rtol=1e-12)
+        assert wa.intercept == pytest.approx(wb.intercept, rel=1e-12)
