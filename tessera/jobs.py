@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.plans import admission, artist_catalog, artists, comments, gradient, listings, prices
 from tessera.session import build_session, read_table
+from tessera.streaming import price_moments as price_stream
 from tessera.sources.sinks import write_result_csv
 
 
@@ -79,6 +80,23 @@ def _load_artists(spark: SparkSession, data: str, out: str) -> None:
                                          "artists", out)
 
 
+def _load_artist_exports(spark: SparkSession, data: str, out: str) -> None:
+    """``--data`` is a folder of raw comma-delimited export files."""
+    artist_catalog.load_export_files(spark, data, "artists", out)
+
+
+def _price_stream(spark: SparkSession, data: str, out: str) -> None:
+    """``--data`` is the landing folder of price-line Parquet files; state lives under ``--out``.
+
+    Processes every file that has landed since the last run, then stops.
+    """
+    paths = price_stream.StreamPaths(landing=data, result=f"{out}/result",
+                                     quarantine=f"{out}/quarantine",
+                                     checkpoint=f"{out}/checkpoint")
+    price_stream.run_available(spark, paths)
+    price_stream.result(spark, paths).show()
+
+
 JOBS: dict[str, Callable[[SparkSession, str, str], None]] = {
     "most_scrobbled_artists": _csv(artists.most_scrobbled_artists),
     "most_frequent_tag": _csv(artists.most_frequent_tag),
@@ -92,6 +110,8 @@ JOBS: dict[str, Callable[[SparkSession, str, str], None]] = {
     "tag_counts": _parquet(artists.tag_counts),
     "country_artist_counts": _parquet(artists.country_artist_counts),
     "load_artist_table": _load_artists,
+    "load_artist_exports": _load_artist_exports,
+    "price_moments_stream": _price_stream,
     "price_lines_parse": _price_parse,
     "price_mean_report": _price_report(False),
     "price_variance_report": _price_report(True),
