@@ -36,9 +36,17 @@ class _GradientDescentParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasM
         Params._dummy(), "statsMaxDim",
         "largest feature count fitted from one pass of X'X and X'y sums", TypeConverters.toInt)
 
+    predictionAsVector: Param[bool] = Param(
+        Params._dummy(), "predictionAsVector",
+        "write the prediction as a one-element vector instead of a double",
+        TypeConverters.toBoolean)
+
     def __init__(self, *args):
         super().__init__(*args)
-        self._setDefault(maxIter=1000, stepSize=0.01, statsMaxDim=64)
+        self._setDefault(maxIter=1000, stepSize=0.01, statsMaxDim=64, predictionAsVector=False)
+
+    def setPredictionAsVector(self, value: bool):
+        return self._set(predictionAsVector=value)
 
     def setFeaturesCol(self, value: str):
         return self._set(featuresCol=value)
@@ -56,7 +64,8 @@ class _GradientDescentParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasM
         return self._set(stepSize=value)
 
     def _validate_schema(self, schema: StructType) -> StructType:
-        """Features must be a vector; an existing prediction column must be double."""
+        """Features must be a vector; an existing prediction column must have the
+        prediction's type (double, or vector with ``predictionAsVector``)."""
         name = self.getFeaturesCol()
         if name not in schema.names:
             raise ValueError(f"features column {name!r} is missing")
@@ -64,11 +73,12 @@ class _GradientDescentParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasM
             raise TypeError(f"features column {name!r} must be a vector, "
                             f"not {schema[name].dataType.simpleString()}")
         pred = self.getPredictionCol()
+        kind = VectorUDT() if self.getOrDefault(self.predictionAsVector) else DoubleType()
         if pred in schema.names:
-            if not isinstance(schema[pred].dataType, DoubleType):
-                raise TypeError(f"prediction column {pred!r} must be double")
+            if type(schema[pred].dataType) is not type(kind):
+                raise TypeError(f"prediction column {pred!r} must be {kind.simpleString()}")
             return schema
-        return StructType(schema.fields + [StructField(pred, DoubleType(), True)])
+        return StructType(schema.fields + [StructField(pred, kind, True)])
 
 
 def mean_gradient(df: DataFrame, features: str, label: str, weights, intercept: float) -> np.ndarray:
@@ -186,8 +196,10 @@ class GradientDescentRegressionModel(Model, _GradientDescentParams, MLReadable,
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         self._validate_schema(dataset.schema)
-        return dataset.withColumn(self.getPredictionCol(),
-                                  self.predict_column(F.col(self.getFeaturesCol())))
+        pred = self.predict_column(F.col(self.getFeaturesCol()))
+        if self.getOrDefault(self.predictionAsVector):
+            pred = array_to_vector(F.array(pred))
+        return dataset.withColumn(self.getPredictionCol(), pred)
 
     def sql_body(self, arg: str = "x") -> str:
         terms = [f"{arg}[{i}] * CAST('{w!r}' AS DOUBLE)"

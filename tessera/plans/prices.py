@@ -240,7 +240,9 @@ class ChunkSummaryTable:
     new delivery has no valid line loses its row.  A version counts once its
     number is appended to the commit log, so a run stopped mid-batch leaves
     the last committed version intact and the batch can simply be delivered
-    again.  Older versions stay readable.
+    again.  Older versions stay readable.  The table holds one small row per
+    chunk, so rewriting it per delivery costs far less than reading the
+    delivered lines.
     """
 
     def __init__(self, spark: SparkSession, path: str):

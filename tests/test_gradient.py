@@ -140,3 +140,17 @@ def test_rows_with_missing_values_are_left_out(spark):
         wb = b.fit(spark.createDataFrame(dirty, schema))
         np.testing.assert_allclose(wa.coefficients.toArray(), wb.coefficients.toArray(), rtol=1e-12)
         assert wa.intercept == pytest.approx(wb.intercept, rel=1e-12)
+
+
+def test_prediction_as_vector(spark):
+    pts = G.points(spark, data_dir())
+    model = G.given_model()
+    as_double = {r.point_id: r.prediction for r in model.transform(pts).collect()}
+    vec_model = G.given_model().setPredictionAsVector(True)
+    out = vec_model.transform(pts)
+    from pyspark.ml.linalg import VectorUDT
+    assert isinstance(out.schema["prediction"].dataType, VectorUDT)
+    for r in out.collect():
+        assert r.prediction.toArray().tolist() == [as_double[r.point_id]]
+    with pytest.raises(TypeError):
+        vec_model.transformSchema(model.transform(pts).schema)
