@@ -97,16 +97,22 @@ def _price_stream(spark: SparkSession, data: str, out: str) -> None:
     price_stream.result(spark, paths).show()
 
 
+def _on_artists(op: Callable[[DataFrame], DataFrame]):
+    def query(spark: SparkSession, data: str) -> DataFrame:
+        return op(read_table(spark, data, "artists"))
+    return query
+
+
 JOBS: dict[str, Callable[[SparkSession, str, str], None]] = {
-    "most_scrobbled_artists": _csv(artists.most_scrobbled_artists),
-    "most_frequent_tag": _csv(artists.most_frequent_tag),
+    "most_scrobbled_artists": _csv(_on_artists(artists.most_scrobbled)),
+    "most_frequent_tag": _csv(_on_artists(lambda a: artists.top_tags(a, 1).select("tag", "cnt"))),
     "top_ten_tags": _csv(artists.top_ten_tags, lambda: [F.col("rank")]),
-    "top_artists_in_top_tags": _csv(artists.top_artists_in_top_tags),
+    "top_artists_in_top_tags": _csv(_on_artists(artists.top_artists_among_top_tags)),
     "countries_of_top_artists": _csv(
-        artists.countries_of_top_artists,
+        _on_artists(artists.countries_of_top),
         lambda: [F.col("cnt").desc(), F.col("country_lastfm").asc()]),
     "artists_by_scrobbles": _parquet(
-        artists.artists_by_scrobbles, lambda: [F.col("position"), F.col("mbid")]),
+        _on_artists(artists.scrobble_ranking), lambda: [F.col("position"), F.col("mbid")]),
     "tag_counts": _parquet(artists.tag_counts),
     "country_artist_counts": _parquet(artists.country_artist_counts),
     "load_artist_table": _load_artists,

@@ -8,8 +8,23 @@ import pytest
 from tessera.plans import admission, artists, comments, listings, prices
 from tests.conftest import data_dir
 
-QUERIES = [artists.artists_by_scrobbles, artists.top_artists_in_top_tags,
-           artists.tag_counts_trimmed, artists.countries_of_top_artists,
+def _artists(spark):
+    return spark.read.parquet(f"{data_dir()}/artists.parquet")
+
+
+def scrobble_ranking(spark, _):
+    return artists.scrobble_ranking(_artists(spark))
+
+
+def top_artists(spark, _):
+    return artists.top_artists_among_top_tags(_artists(spark))
+
+
+def top_countries(spark, _):
+    return artists.countries_of_top(_artists(spark))
+
+
+QUERIES = [scrobble_ranking, top_artists, artists.tag_counts_trimmed, top_countries,
            prices.price_moments_by_chunk, prices.price_lines_quarantine,
            listings.listing_null_counts, admission.admission_kfold_assign,
            comments.comment_train_prepare, comments.comment_term_buckets,
@@ -31,12 +46,12 @@ def test_no_row_at_a_time_python(spark, query):
 
 
 def test_scans_read_only_needed_columns(spark):
-    plan = _plan(artists.most_scrobbled_artists(spark, data_dir()))
+    plan = _plan(artists.most_scrobbled(_artists(spark)))
     assert "ReadSchema: struct<artist_mb:string,scrobbles_lastfm:bigint>" in plan
     plan = _plan(listings.listing_price_moments_by_group(spark, data_dir()))
     assert "PushedFilters: [IsNotNull(price)]" in plan
 
 
 def test_top_k_does_not_sort_everything(spark):
-    plan = _plan(artists.countries_of_top_artists(spark, data_dir()))
+    plan = _plan(artists.countries_of_top(_artists(spark)))
     assert "TakeOrderedAndProject" in plan
