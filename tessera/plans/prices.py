@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.operators.moments import merge_moments, moments
+from tessera.functions.parsing import strip_line
 from tessera.session import read_table, work_dir
 from tessera.sources.sinks import write_text_report
 from tessera.sources.text_lines import (parse_integer_lines, quarantined_lines, read_lines,
@@ -210,6 +211,43 @@ GROUP BY chunk
 """
 
 
+def quarantine_reasons(lines: DataFrame) -> DataFrame:
+    """``(reason, n)``: quarantined lines counted by why they are not one integer.
+
+    Reasons are checked in order on the line without surrounding white space:
+    ``blank``; ``too_large`` (digits beyond 64 bits); ``currency`` (a leading
+    ``$``); ``decimal`` (digits with a fractional part); ``thousands`` (digits
+    grouped by commas); ``other``.
+    """
+    text = strip_line(F.col("line"))
+    reason = (F.when(text == "", "blank")
+               .when(text.rlike(r"\A[+-]?[0-9]+\z"), "too_large")
+               .when(text.startswith("$"), "currency")
+               .when(text.rlike(r"\A[+-]?[0-9]+\.[0-9]+\z"), "decimal")
+               .when(text.rlike(r"\A[+-]?[0-9]{1,3}(,[0-9]{3})+\z"), "thousands")
+               .otherwise("other"))
+    return quarantine(lines).groupBy(reason.alias("reason")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def price_quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined price lines counted by reason, to tell export formats from junk."""
+    return quarantine_reasons(_price_lines(spark, data_dir))
+
+
+PRICE_QUARANTINE_REASONS_SQL = """
+WITH q AS (""" + PRICE_LINES_QUARANTINE_SQL + """),
+t AS (SELECT trim(line, ' \t\r\n') AS s FROM q)
+SELECT CASE WHEN s = '' THEN 'blank'
+            WHEN regexp_full_match(s, '[+-]?[0-9]+') THEN 'too_large'
+            WHEN starts_with(s, '$') THEN 'currency'
+            WHEN regexp_full_match(s, '[+-]?[0-9]+\\.[0-9]+') THEN 'decimal'
+            WHEN regexp_full_match(s, '[+-]?[0-9]{1,3}(,[0-9]{3})+') THEN 'thousands'
+            ELSE 'other' END AS reason,
+       count(*) AS n
+FROM t GROUP BY reason
+"""
+
+
 def store_chunk_summaries(lines: DataFrame, path: str) -> None:
     chunk_summaries(lines).write.mode("overwrite").parquet(path)
 
