@@ -194,3 +194,10 @@ def test_tfidf_auc_from_csv(spark, scratch):
         assert (got[t].n_train, got[t].n_test, got[t].n_test_positive) == \
                (want[t].n_train, want[t].n_test, want[t].n_test_positive)
         assert got[t].roc_auc == pytest.approx(want[t].roc_auc, abs=0.05)
+
+
+def test_fit_parallelism_shrinks_for_large_training_sets():
+    from tessera.operators.classification import fit_parallelism
+    assert fit_parallelism(20_000, 6) == 6
+    assert fit_parallelism(50_000_000, 6) == 2
+    assert fit_parallelism(50_000_000, 1) == 1
