@@ -4,7 +4,6 @@ import os
 
 import pytest
 from hypothesis import HealthCheck, given, settings, strategies as st
-from pyspark.sql import functions as F
 
 from tessera.operators.moments import merge_moments, moments
 from tessera.plans import artists as A
