@@ -63,9 +63,15 @@ def start(spark: SparkSession, paths: StreamPaths, max_files_per_trigger: int |
     return [moments_q, quarantine_q]
 
 
-def run_available(spark: SparkSession, paths: StreamPaths) -> None:
-    """Process every file that has landed so far, then stop."""
-    for q in start(spark, paths, available_now=True):
+def run_available(spark: SparkSession, paths: StreamPaths,
+                  max_files_per_trigger: int | None = None) -> None:
+    """Process every file that has landed so far, then stop.
+
+    ``max_files_per_trigger`` bounds each micro-batch, so a large backlog is
+    worked off in several batches rather than one.
+    """
+    for q in start(spark, paths, max_files_per_trigger=max_files_per_trigger,
+                   available_now=True):
         q.awaitTermination()
 
 
