@@ -201,3 +201,23 @@ def test_fit_parallelism_shrinks_for_large_training_sets():
     assert fit_parallelism(20_000, 6) == 6
     assert fit_parallelism(50_000_000, 6) == 2
     assert fit_parallelism(50_000_000, 1) == 1
+
+
+def test_explode_entries_sparse_dense_and_null(spark):
+    from pyspark.ml.linalg import VectorUDT, Vectors
+    from pyspark.sql.types import StringType, StructField, StructType
+    schema = StructType([StructField("k", StringType()), StructField("v", VectorUDT())])
+    df = spark.createDataFrame([("s", Vectors.sparse(8, [1, 5], [2.0, 0.5])),
+                                ("d", Vectors.dense([0.0, 3.0, 0.0, 1.0])),
+                                ("e", Vectors.sparse(8, [], [])), ("n", None)], schema)
+    got = sorted((r.k, r.bucket, r["count"]) for r in tx.explode_entries(df, ["k"], "v").collect())
+    assert got == [("d", 1, 3.0), ("d", 3, 1.0), ("s", 1, 2.0), ("s", 5, 0.5)]
+
+
+def test_explode_wide_hashed_vectors(spark):
+    df = spark.createDataFrame([("a", ["x", "y", "x"]), ("b", ["y"])], "id string, tokens array<string>")
+    tf = tx.hashed_counts(df, num_features=1 << 18)
+    rows = tx.explode_entries(tf, ["id"], "tf").collect()
+    assert sorted(r["count"] for r in rows if r.id == "a") == [1.0, 2.0]
+    assert [r["count"] for r in rows if r.id == "b"] == [1.0]
+    assert all(0 <= r.bucket < (1 << 18) for r in rows)
