@@ -75,14 +75,15 @@ def _listing_check(spark: SparkSession, data: str, out: str) -> None:
     listings.assert_price_check(spark.read.parquet(out))
 
 
-def _load_artists(spark: SparkSession, data: str, out: str) -> None:
+def _load_artists(spark: SparkSession, data: str, out: str, table: str = "artists") -> None:
     artist_catalog.load_files_into_table(spark, read_table(spark, data, "artist_lines"),
-                                         "artists", out)
+                                         table, out)
 
 
-def _load_artist_exports(spark: SparkSession, data: str, out: str) -> None:
+def _load_artist_exports(spark: SparkSession, data: str, out: str,
+                         table: str = "artists") -> None:
     """``--data`` is a folder of raw comma-delimited export files."""
-    artist_catalog.load_export_files(spark, data, "artists", out)
+    artist_catalog.load_export_files(spark, data, table, out)
 
 
 def _price_stream(spark: SparkSession, data: str, out: str) -> None:
@@ -143,6 +144,8 @@ def main(argv: list[str] | None = None) -> None:
                                         "comment_tfidf_auc from CSV)")
     parser.add_argument("--test", help="test input location")
     parser.add_argument("--labels", help="comment_tfidf_auc: test label CSV location")
+    parser.add_argument("--table", default="artists",
+                        help="catalog table for load_artist_table / load_artist_exports")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list or not args.job:
@@ -159,6 +162,9 @@ def main(argv: list[str] | None = None) -> None:
     if not (args.data and args.out):
         parser.error("--data and --out are required")
     spark = build_session()
+    if args.job in ("load_artist_table", "load_artist_exports"):
+        JOBS[args.job](spark, args.data, args.out, table=args.table)
+        return
     JOBS[args.job](spark, args.data, args.out)
 
 
