@@ -90,9 +90,9 @@ FROM u
 """
 
 
-def cross_validation(train: DataFrame, k: int = K):
+def cross_validation(train: DataFrame, k: int = K, features=FEATURES, intercept: bool = False):
     folded = ls.assign_folds(train, ORDER, k)
-    return ls.cross_validate(folded, FEATURES, LABEL, k)
+    return ls.cross_validate(folded, list(features), LABEL, k, intercept=intercept)
 
 
 def write_fold_report(scores: DataFrame, path: str) -> None:
@@ -140,20 +140,26 @@ def read_applicants(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_predict_job(spark: SparkSession, train_path: str, test_path: str, out_dir: str,
-                    k: int = K) -> DataFrame:
+                    k: int = K, refit: bool = True, features=FEATURES,
+                    intercept: bool = False) -> DataFrame:
     """Cross-validate on the training rows, refit on all of them, predict the test rows.
 
+    With ``refit=False`` the test rows are predicted by the last fold's model
+    instead.  ``features`` and ``intercept`` choose the design; the default is
+    all eight columns, serial number included, without intercept.
+
     Writes ``<out_dir>/cv_report`` (one ``Fold i, MSE x`` line per fold) and
     ``<out_dir>/predictions`` (one prediction per line in serial order, no
     header).  A test row with a missing feature gets a NULL prediction.
     Returns the stored predictions as ``(serial_no, prediction)``.
     """
-    train = usable(read_applicants(spark, train_path))
-    scores, _ = cross_validation(train, k)
+    features = list(features)
+    train = usable(read_applicants(spark, train_path), features)
+    scores, fold_weights = cross_validation(train, k, features, intercept)
     write_fold_report(scores, f"{out_dir}/cv_report")
-    w = ls.fit(train, FEATURES, LABEL)
+    w = ls.fit(train, features, LABEL, intercept=intercept) if refit else fold_weights[-1]
     test = read_applicants(spark, test_path)
-    predicted = test.select(ORDER, ls.prediction(FEATURES, w).alias("prediction"))
+    predicted = test.select(ORDER, ls.prediction(features, w, intercept).alias("prediction"))
     predicted.write.mode("overwrite").parquet(f"{out_dir}/scored")
     stored = spark.read.parquet(f"{out_dir}/scored")
     write_values_in_order(stored, "prediction", [F.col(ORDER).asc()], f"{out_dir}/predictions")

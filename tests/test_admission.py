@@ -144,3 +144,31 @@ def test_predict_job_reads_csv(spark, scratch):
     got = sorted((r.serial_no, r.prediction) for r in out.collect())
     assert [s for s, _ in got] == [41, 42, 43, 44, 45]
     assert all(abs(p - 0.5) < 0.05 for _, p in got)
+
+
+def test_refit_and_design_options(spark, scratch):
+    d = data_dir()
+    train, test = f"{d}/admission_train.parquet", f"{d}/admission_test.parquet"
+    refit = {r.serial_no: r.prediction for r in
+             A.run_predict_job(spark, train, test, scratch + "/a").collect()}
+    last = {r.serial_no: r.prediction for r in
+            A.run_predict_job(spark, train, test, scratch + "/b", refit=False).collect()}
+    pdf = _numpy_rows(spark)
+    X, y = pdf[A.FEATURES].to_numpy(float), pdf[A.LABEL].to_numpy(float)
+    size = len(y) // 5
+    held = np.zeros(len(y), bool)
+    held[4 * size:5 * size] = True
+    w_last, *_ = np.linalg.lstsq(X[~held], y[~held], rcond=None)
+    tpdf = spark.read.parquet(test).toPandas().dropna(subset=A.FEATURES)
+    want = tpdf[A.FEATURES].to_numpy(float) @ w_last
+    np.testing.assert_allclose([last[s] for s in tpdf.serial_no], want, rtol=1e-6)
+    assert any(abs(refit[s] - last[s]) > 1e-9 for s in tpdf.serial_no)
+    scored = A.run_predict_job(spark, train, test, scratch + "/c", features=A.SCORE_FEATURES,
+                               intercept=True)
+    Xi = np.column_stack([_numpy_rows(spark, features=A.SCORE_FEATURES)[A.SCORE_FEATURES]
+                          .to_numpy(float), np.ones(len(_numpy_rows(spark, features=A.SCORE_FEATURES)))])
+    wi, *_ = np.linalg.lstsq(Xi, _numpy_rows(spark, features=A.SCORE_FEATURES)[A.LABEL].to_numpy(float),
+                             rcond=None)
+    got = {r.serial_no: r.prediction for r in scored.collect()}
+    tp = tpdf[A.SCORE_FEATURES].to_numpy(float) @ wi[:-1] + wi[-1]
+    np.testing.assert_allclose([got[s] for s in tpdf.serial_no], tp, rtol=1e-6)
