@@ -1,7 +1,8 @@
 """Command-line entry point: run a named job over a data folder and save its output.
 
-    spark-submit -m tessera.jobs most_frequent_tag --data s3://bucket/tables --out s3://bucket/out
     python -m tessera.jobs --list
+    python -m tessera.jobs most_frequent_tag --data /data/tables --out /data/out/tag
+    spark-submit --py-files tessera.zip tessera/jobs.py most_frequent_tag --data ... --out ...
 
 Result tables are written as Parquet, except the tag and artist reports,
 which are written as headed CSV with values unchanged (leading spaces kept),
