@@ -1,31 +1,38 @@
 """Running price moments over price-line files as they arrive.
 
 Files of ``(chunk, line_no, line)`` rows land in a folder.  One streaming
-query keeps the running count, mean and population variance of the valid
-prices in Spark's state store; another appends quarantined lines to a
-Parquet folder.  Both keep their progress in checkpoint folders, so a stopped
-query restarted on the same folders reads each file once: nothing is lost
-and nothing is counted twice.
+query reads each file once.  Every micro-batch writes two outputs under its
+batch id: its quarantined lines, and a mergeable ``(n, mean, variance)``
+summary of its valid prices.  The running result merges the stored batch
+summaries.  The query keeps its progress in a checkpoint folder; a batch that
+is replayed after a failure carries the same id and the same files and
+overwrites its own outputs, so a stopped query restarted on the same folders
+loses nothing and counts nothing twice.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.operators.moments import moment_columns
-from tessera.sources.text_lines import parse_integer_lines
+from tessera.operators.moments import merge_moments, moments
+from tessera.sources.text_lines import parse_integer_lines, quarantined_lines, valid_integers
 
 PRICE_LINE_SCHEMA = "chunk string, line_no bigint, line string"
-RESULT_SCHEMA = "n bigint, mean double, variance double"
+SUMMARY_SCHEMA = "n bigint, mean double, variance double"
 
 
 @dataclass(frozen=True)
 class StreamPaths:
-    """Folders for one running-moments stream: input, outputs and progress."""
+    """Folders for one running-moments stream: input, outputs and progress.
+
+    ``result`` holds one summary per micro-batch, ``quarantine`` one folder of
+    rejected lines per micro-batch.
+    """
 
     landing: str
     result: str
@@ -33,34 +40,31 @@ class StreamPaths:
     checkpoint: str
 
 
-def _overwrite_result(path: str):
+def _write_batch(paths: StreamPaths):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Complete mode hands over the whole one-row result every batch.
-        batch.write.mode("overwrite").parquet(path)
+        parsed = parse_integer_lines(batch, "line", "price").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            (quarantined_lines(parsed).write.mode("overwrite")
+                .parquet(f"{paths.quarantine}/batch={batch_id}"))
+            (moments(valid_integers(parsed), "price").write.mode("overwrite")
+                .parquet(f"{paths.result}/batch={batch_id}"))
+        finally:
+            parsed.unpersist()
     return write
 
 
 def start(spark: SparkSession, paths: StreamPaths, max_files_per_trigger: int | None = None,
-          available_now: bool = True) -> list[StreamingQuery]:
-    """Start the moments and quarantine queries over ``paths.landing``."""
+          available_now: bool = True) -> StreamingQuery:
+    """Start the stream over ``paths.landing``."""
     reader = spark.readStream.schema(PRICE_LINE_SCHEMA).option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    parsed = parse_integer_lines(reader.parquet(paths.landing), "line", "price")
-
-    def trig(w):
-        return w.trigger(availableNow=True) if available_now else w
-
-    running = parsed.where(F.col("price").isNotNull()).agg(*moment_columns("price"))
-    moments_q = trig(running.writeStream.outputMode("complete")
-                     .option("checkpointLocation", f"{paths.checkpoint}/moments")
-                     .foreachBatch(_overwrite_result(paths.result))).start()
-    quarantine_q = trig(parsed.where(F.col("price").isNull())
-                        .select("chunk", "line_no", "line")
-                        .writeStream.format("parquet").outputMode("append")
-                        .option("checkpointLocation", f"{paths.checkpoint}/quarantine")
-                        .option("path", paths.quarantine)).start()
-    return [moments_q, quarantine_q]
+    writer = (reader.parquet(paths.landing).writeStream
+              .option("checkpointLocation", paths.checkpoint)
+              .foreachBatch(_write_batch(paths)))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def run_available(spark: SparkSession, paths: StreamPaths,
@@ -70,15 +74,15 @@ def run_available(spark: SparkSession, paths: StreamPaths,
     ``max_files_per_trigger`` bounds each micro-batch, so a large backlog is
     worked off in several batches rather than one.
     """
-    for q in start(spark, paths, max_files_per_trigger=max_files_per_trigger,
-                   available_now=True):
-        q.awaitTermination()
+    start(spark, paths, max_files_per_trigger=max_files_per_trigger,
+          available_now=True).awaitTermination()
 
 
 def result(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The latest running moments; n = 0 before any valid price has arrived."""
+    """The running count, mean and population variance over every batch so far."""
     try:
-        return spark.read.schema(RESULT_SCHEMA).parquet(paths.result)
+        summaries = spark.read.schema(SUMMARY_SCHEMA).parquet(paths.result)
     except AnalysisException:
         # Nothing written yet: no batch has run.
-        return spark.createDataFrame([(0, None, None)], RESULT_SCHEMA)
+        summaries = spark.createDataFrame([], SUMMARY_SCHEMA)
+    return merge_moments(summaries)
