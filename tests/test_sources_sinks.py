@@ -84,3 +84,12 @@ def test_admission_cli(spark, scratch):
                "--test", f"{d}/admission_test.parquet", "--out", scratch + "/adm"])
     lines = _text(scratch + "/adm/predictions").splitlines()
     assert len(lines) == spark.read.parquet(f"{d}/admission_test.parquet").count()
+
+
+def test_result_csv_round_trip_of_awkward_values(spark, scratch):
+    values = ["a\rb", "c\r\nd", "e\n", "\r", " ,x", "tab\there", 'q"', "日本語", "\\N", ""]
+    df = spark.createDataFrame([(v, i) for i, v in enumerate(values)] + [(None, 99)],
+                               "s string, i bigint")
+    write_result_csv(df, scratch + "/r")
+    back = {r.i: r.s for r in read_result_csv(spark, scratch + "/r", "s string, i bigint").collect()}
+    assert back == {**dict(enumerate(values)), 99: None}
