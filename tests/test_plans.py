@@ -55,3 +55,9 @@ def test_scans_read_only_needed_columns(spark):
 def test_top_k_does_not_sort_everything(spark):
     plan = _plan(artists.countries_of_top(_artists(spark)))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_ranking_does_not_reshuffle_the_ranges(spark):
+    plan = _plan(scrobble_ranking(spark, None))
+    assert "MapInArrow" in plan
+    assert "hashpartitioning(_range_part" not in plan
