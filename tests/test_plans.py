@@ -58,6 +58,15 @@ def test_top_k_does_not_sort_everything(spark):
 
 
 def test_ranking_does_not_reshuffle_the_ranges(spark):
-    plan = _plan(scrobble_ranking(spark, None))
-    assert "MapInArrow" in plan
-    assert "hashpartitioning(_range_part" not in plan
+    # Only the one-row-per-range totals may shuffle; the branch that sums the
+    # stored ranges reads them, sorts locally and runs the Arrow pass.
+    tree = _plan(scrobble_ranking(spark, None)).split("\n\n")[0].splitlines()
+    start = next(i for i, line in enumerate(tree) if "MapInArrow" in line)
+    depth = len(tree[start]) - len(tree[start].lstrip(" :+-"))
+    below = []
+    for line in tree[start + 1:]:
+        if len(line) - len(line.lstrip(" :+-")) <= depth:
+            break
+        below.append(line)
+    assert below and "Scan ExistingRDD" in below[-1]
+    assert not any("Exchange" in line for line in below)
