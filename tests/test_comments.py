@@ -221,3 +221,14 @@ def test_explode_wide_hashed_vectors(spark):
     assert sorted(r["count"] for r in rows if r.id == "a") == [1.0, 2.0]
     assert [r["count"] for r in rows if r.id == "b"] == [1.0]
     assert all(0 <= r.bucket < (1 << 18) for r in rows)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_label_balance_sums_to_row_counts(spark, scale):
+    d = data_dir(scale)
+    totals = {"train": spark.read.parquet(os.path.join(d, "comments_train.parquet")).count(),
+              "test": spark.read.parquet(os.path.join(d, "comment_test_labels.parquet")).count()}
+    sums = {}
+    for r in C.comment_label_balance(spark, d).collect():
+        sums[(r.split, r.target)] = sums.get((r.split, r.target), 0) + r.n
+    assert sums == {(s, t): totals[s] for s in totals for t in C.LABELS}
