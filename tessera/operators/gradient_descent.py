@@ -109,8 +109,11 @@ def _steps_from_stats(gram: np.ndarray, xty: np.ndarray, n: int, max_iter: int,
                       step: float) -> np.ndarray:
     a, c = gram / n, xty / n
     w = np.zeros(len(c))
-    for _ in range(max_iter):
-        w = w - step * (a @ w - c)
+    with np.errstate(over="ignore", invalid="ignore"):
+        for _ in range(max_iter):
+            w = w - step * (a @ w - c)
+            if not np.all(np.isfinite(w)):
+                break
     return w
 
 
@@ -167,9 +170,12 @@ class GradientDescentRegression(Estimator, _GradientDescentParams, DefaultParams
         cached = dataset.select(fcol, lcol).persist()
         try:
             w = np.zeros(d + 1)
-            for _ in range(self.getMaxIter()):
-                g = mean_gradient(cached, fcol, lcol, w[:-1], w[-1])
-                w = w - self.getStepSize() * g
+            with np.errstate(over="ignore", invalid="ignore"):
+                for _ in range(self.getMaxIter()):
+                    g = mean_gradient(cached, fcol, lcol, w[:-1], w[-1])
+                    w = w - self.getStepSize() * g
+                    if not np.all(np.isfinite(w)):
+                        break
             return w
         finally:
             cached.unpersist()
