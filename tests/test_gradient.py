@@ -154,3 +154,15 @@ def test_prediction_as_vector(spark):
         assert r.prediction.toArray().tolist() == [as_double[r.point_id]]
     with pytest.raises(TypeError):
         vec_model.transformSchema(model.transform(pts).schema)
+
+
+def test_per_step_path_stops_early_on_divergence(spark):
+    import time
+    pts = G.points(spark, data_dir())
+    est = GradientDescentRegression(maxIter=2000, stepSize=50.0)
+    est._set(statsMaxDim=0)
+    start = time.perf_counter()
+    with pytest.raises(ArithmeticError):
+        est.fit(pts)
+    # Diverging weights overflow within a few hundred steps, far short of 2,000 passes.
+    assert time.perf_counter() - start < 120
