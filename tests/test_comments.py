@@ -232,3 +232,18 @@ def test_label_balance_sums_to_row_counts(spark, scale):
     for r in C.comment_label_balance(spark, d).collect():
         sums[(r.split, r.target)] = sums.get((r.split, r.target), 0) + r.n
     assert sums == {(s, t): totals[s] for s in totals for t in C.LABELS}
+
+
+def test_test_rows_do_not_change_the_model(spark):
+    from tessera.operators.classification import fit_targets
+    d = data_dir()
+    train_tokens = tx.tokenize(C.comment_train_prepare(spark, d)).select("id", "tokens", *C.LABELS)
+    test_tokens = tx.tokenize(C.comment_test_prepare(spark, d)).select("id", "tokens", *C.LABELS)
+    half = test_tokens.where(F.col("id") < "8")
+    train_a, _ = C.tfidf_features(train_tokens, test_tokens, 256)
+    train_b, _ = C.tfidf_features(train_tokens, half, 256)
+    a = fit_targets(train_a, ["toxic"])["toxic"]
+    b = fit_targets(train_b, ["toxic"])["toxic"]
+    np.testing.assert_allclose(a.coefficients.toArray(), b.coefficients.toArray(), rtol=1e-9,
+                               atol=1e-12)
+    assert a.intercept == pytest.approx(b.intercept, rel=1e-9)
