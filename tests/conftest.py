@@ -50,17 +50,22 @@ def duck(scale: str = "sf0.01"):
     return con
 
 
-def _norm(v, digits):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        if v == 0:
-            return 0.0
-        mag = math.floor(math.log10(abs(v)))
-        return round(v, digits - 1 - mag)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
-    return v
+def _sort_key(row):
+    # Floats only break ties, coarsely, so last-bit differences cannot reorder rows.
+    exact = tuple((x is None, str(x)) for x in row if not isinstance(x, float))
+    coarse = tuple(round(x, 4) if isinstance(x, float) and math.isfinite(x) else str(x)
+                   for x in row if isinstance(x, float))
+    return exact, coarse
+
+
+def _same(u, v, digits):
+    if isinstance(u, float) and isinstance(v, float):
+        if math.isnan(u) or math.isnan(v):
+            return math.isnan(u) and math.isnan(v)
+        return math.isclose(u, v, rel_tol=10.0 ** -digits, abs_tol=1e-12)
+    if isinstance(u, (list, tuple)) and isinstance(v, (list, tuple)):
+        return len(u) == len(v) and all(_same(a, b, digits) for a, b in zip(u, v))
+    return u == v
 
 
 def rows_of(df):
@@ -68,15 +73,13 @@ def rows_of(df):
 
 
 def assert_same_rows(actual, expected, digits: int = 9, ordered: bool = False):
-    """Compare row lists, floats to ``digits`` significant digits."""
-    a = [tuple(_norm(v, digits) for v in r) for r in actual]
-    e = [tuple(_norm(v, digits) for v in r) for r in expected]
+    """Compare row lists; floats agree to a relative tolerance of 10**-digits."""
+    a, e = [tuple(r) for r in actual], [tuple(r) for r in expected]
     if not ordered:
-        key = lambda r: tuple((x is None, str(type(x)), str(x)) for x in r)
-        a, e = sorted(a, key=key), sorted(e, key=key)
+        a, e = sorted(a, key=_sort_key), sorted(e, key=_sort_key)
     assert len(a) == len(e), f"{len(a)} rows != {len(e)} rows"
     for x, y in zip(a, e):
-        assert x == y, f"{x} != {y}"
+        assert len(x) == len(y) and all(_same(u, v, digits) for u, v in zip(x, y)), f"{x} != {y}"
 
 
 def compare_with_sql(df, sql: str, scale: str = "sf0.01", digits: int = 9, ordered=False):
