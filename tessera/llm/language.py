@@ -75,26 +75,24 @@ def _classifier(dictionaries: dict[str, bytes]):
 
 def predict_languages(docs: DataFrame, dictionaries: dict[str, bytes], text_col: str = "text",
                       min_margin: float = MIN_MARGIN) -> DataFrame:
-    """Add lang_pred, score and rejected to the rows of ``docs`` (replacing such columns).
+    """Return each row of ``docs`` as struct ``row``, with lang_pred, score and rejected.
 
     A null text or one without letters is ``und`` with score 0, and is rejected;
     so is any text without dictionaries.  Ties go to the first dictionary.
     """
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score", "rejected")]
-    place = kept.index(text_col)
-
     def run(batches):
         classify = _classifier(dictionaries)
         for batch in batches:
-            found = [classify(text) for text in batch.column(place).to_pylist()]
+            found = [classify(text) for text in batch.column(0).field(text_col).to_pylist()]
             names, scores = [f[0] for f in found], [f[1] for f in found]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64()),
+                [batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64()),
                  pa.array([s < min_margin for s in scores], pa.bool_())],
-                [*kept, "lang_pred", "score", "rejected"])
+                ["row", "lang_pred", "score", "rejected"])
 
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in docs.select(*kept).dtypes)
-    return docs.select(*kept).mapInArrow(run, f"{schema}, lang_pred string, score double, rejected boolean")
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    return rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, "
+                                "lang_pred string, score double, rejected boolean")
 
 
 def _held_out(doc_id: Column) -> Column:
@@ -107,4 +105,4 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     dictionaries = language_dictionaries(docs.where(~_held_out(F.col("doc_id"))))
     found = predict_languages(docs.select("doc_id", "text"), dictionaries)
-    return found.select("doc_id", _held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "rejected")
+    return found.select("row.doc_id", _held_out(F.col("row.doc_id")).alias("held_out"), "lang_pred", "score", "rejected")

@@ -33,3 +33,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+_SLOTS = 1 << 24  # bits of the filter: a table of at most 2^18 rows is broadcast
+
+
+def split_by_keys(rows: DataFrame, key: str, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` in those whose long ``key`` may be in ``wanted`` and those where it is not.
+
+    A bitmap of fixed size stands for the wanted keys, so that only rows that may
+    match are shuffled by a later join.  With very many keys more rows than needed
+    count as possible matches; a key that is wanted is never missed.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(_SLOTS))
+    bits = wanted.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("_word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, CAST(slot & 63 AS INT))")).alias("_bits"))
+    bits = stored(bits, "bitmap")
+    marked = rows.withColumn("_slot", slot).join(F.broadcast(bits), F.shiftright("_slot", 6) == F.col("_word"), "left")
+    hit = F.expr("coalesce(shiftright(_bits, CAST(_slot & 63 AS INT)) & 1L, 0L) = 1L")
+    return (marked.where(hit).select(*rows.columns), marked.where(~hit).select(*rows.columns))
