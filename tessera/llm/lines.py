@@ -103,6 +103,8 @@ def _verified(a: pd.Series, b: pd.Series) -> pd.Series:
 @F.pandas_udf(StringType())
 def _without_lines(text: pd.Series, numbers: pd.Series) -> pd.Series:
     def cut(body, removed):
+        if body is None or removed is None:
+            return body
         removed = set(removed)
         return "\n".join(line for i, line in enumerate(body.split("\n")) if i not in removed)
 
@@ -168,8 +170,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     touched, untouched = split_by_keys(rows, "doc", removed)
     touched = touched.join(removed, "doc", "left")
     text = F.col("row")[text_col]
-    changed = F.when(F.col("line_nos").isNull(), text).otherwise(_without_lines(text, "line_nos"))
-    columns = [changed.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns]
+    columns = [_without_lines(text, "line_nos").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns]
     return touched.select(*columns).union(untouched.select("row.*"))
 
 
