@@ -31,7 +31,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     and nothing before this point is computed twice.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
