@@ -17,7 +17,7 @@ from tessera.llm.lines import drop_repeated_lines
 from tessera.llm.mixing import mix_documents
 from tessera.llm.packing import TOKENIZER_FILE, pack_documents
 from tessera.llm.simhash import near_duplicates
-from tessera.llm.texts import stored
+from tessera.llm.texts import split_by_keys, stored
 from tessera.session import read_table
 
 
@@ -35,9 +35,9 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the one with the smallest id."""
     groups = near_duplicates(docs)
-    first = stored(groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct(), "firsts")
-    return docs.join(first.select(F.col("doc_id").alias("first_id")), F.col("doc_id").eqNullSafe(F.col("first_id")),
-                     "left_semi")
+    others = stored(groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct(), "others")
+    touched, untouched = split_by_keys(docs, "doc_id", others)
+    return touched.join(others, "doc_id", "left_anti").union(untouched)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
