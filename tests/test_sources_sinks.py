@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tessera import jobs
 from tessera.sources.csv import read_numeric_csv, read_quoted_csv, write_quoted_csv
-from tessera.sources.sinks import read_result_csv, write_result_csv, write_text_report
+from tessera.sources.sinks import read_result_csv, write_result_csv, write_text_report, write_values_in_order
 from tests.conftest import data_dir
 
 
@@ -93,3 +93,9 @@ def test_result_csv_round_trip_of_awkward_values(spark, scratch):
     write_result_csv(df, scratch + "/r")
     back = {r.i: r.s for r in read_result_csv(spark, scratch + "/r", "s string, i bigint").collect()}
     assert back == {**dict(enumerate(values)), 99: None}
+
+
+def test_values_in_order_have_a_line_per_row(spark, scratch):
+    df = spark.createDataFrame([(2, None), (1, 0.5), (3, 0.25)], "i int, v double")
+    write_values_in_order(df, "v", [F.col("i").asc()], scratch + "/v")
+    assert _text(scratch + "/v") == "0.5\n\n0.25\n"
