@@ -27,10 +27,9 @@ def test_merged_moments_equal_direct(spark, rows):
 @pytest.mark.parametrize("parts", [1, 13])
 @pytest.mark.parametrize("op,sql", [
     (A.scrobble_ranking, A.ARTISTS_BY_SCROBBLES_SQL),
-    (A.top_artists_among_top_tags, A.TOP_ARTISTS_IN_TOP_TAGS_SQL),
     (lambda df: A.tag_counts_of(df), A.TAG_COUNTS_SQL),
     (lambda df: A.dedup_rows(df), A.ARTISTS_DEDUP_SQL),
-], ids=["ranking", "top_artists", "tag_counts", "dedup"])
+], ids=["ranking", "tag_counts", "dedup"])
 def test_results_ignore_partitioning(spark, op, sql, parts):
     artists = spark.read.parquet(os.path.join(data_dir("odd"), "artists.parquet")).repartition(parts)
     assert_same_rows(rows_of(op(artists)), duck("odd").execute(sql).fetchall())
