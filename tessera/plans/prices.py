@@ -55,7 +55,7 @@ def run_price_parse(lines: DataFrame, out_dir: str) -> dict:
         "status", F.when(F.col("price").isNotNull(), "valid").otherwise("quarantine"))
     parsed_path = f"{out_dir}/parsed"
     parsed.write.mode("overwrite").partitionBy("status").parquet(parsed_path)
-    stored = spark.read.parquet(parsed_path)
+    stored = spark.read.schema(parsed.schema).parquet(parsed_path)
     counts = stored.groupBy().agg(
         F.count_if(F.col("status") == "valid").alias("n_valid"),
         F.count_if(F.col("status") == "quarantine").alias("n_invalid"))
@@ -66,7 +66,8 @@ def run_price_parse(lines: DataFrame, out_dir: str) -> dict:
 
 
 def stored_valid(spark: SparkSession, parsed_path: str) -> DataFrame:
-    return (spark.read.parquet(parsed_path).where(F.col("status") == "valid")
+    schema = "chunk string, line_no bigint, price bigint, status string"
+    return (spark.read.schema(schema).parquet(parsed_path).where(F.col("status") == "valid")
                  .select("chunk", "line_no", "price"))
 
 
