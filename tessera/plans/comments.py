@@ -21,7 +21,7 @@ from tessera.operators import text_features as tx
 from tessera.operators.auc import binned_roc_auc, roc_auc
 from tessera.operators.classification import evaluate_targets, fit_targets, score_targets
 from tessera.operators.ranking import kth_smallest
-from tessera.session import checkpoint, read_table
+from tessera.session import checkpoint, read_table, work_dir
 from tessera.sources.csv import read_quoted_csv
 
 # The six label columns, in their usual reporting order.
@@ -75,9 +75,9 @@ def comment_test_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
     return _test(spark, data_dir)
 
 
-def toxic_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepared training comments labelled toxic."""
-    return _train(spark, data_dir).where(F.col("toxic") == 1).select("id", "comment_text")
+def toxic_comments_all_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All complete training comments labelled toxic."""
+    return _train(spark, data_dir, cap=None).where(F.col("toxic") == 1).select("id", "comment_text")
 
 
 _LABEL_CASTS = ", ".join(f"TRY_CAST({t} AS INTEGER) AS {t}" for t in LABELS)
@@ -90,6 +90,10 @@ FROM (SELECT * FROM comments_train ORDER BY id LIMIT {TRAIN_CAP})
 WHERE {_NOT_NULL} AND {_CASTS_OK}
 """
 
+ALL_TRAIN_ROWS_SQL = f"""
+SELECT id, comment_text, {_LABEL_CASTS} FROM comments_train WHERE {_NOT_NULL} AND {_CASTS_OK}
+"""
+
 COMMENT_TEST_PREPARE_SQL = f"""
 SELECT id, comment_text, {_LABEL_CASTS}
 FROM (SELECT c.id, c.comment_text, {", ".join("l." + t for t in LABELS)}
@@ -97,8 +101,7 @@ FROM (SELECT c.id, c.comment_text, {", ".join("l." + t for t in LABELS)}
 WHERE {_NOT_NULL} AND {_CASTS_OK}
 """
 
-TOXIC_COMMENTS_SQL = ("SELECT id, comment_text FROM (" + COMMENT_TRAIN_PREPARE_SQL
-                      + ") WHERE toxic = 1")
+TOXIC_COMMENTS_ALL_ROWS_SQL = f"SELECT id, comment_text FROM ({ALL_TRAIN_ROWS_SQL}) WHERE toxic = 1"
 
 
 def label_balance(train_raw: DataFrame, test_labels: DataFrame) -> DataFrame:
@@ -144,19 +147,21 @@ def comment_term_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     return tx.explode_entries(tf, ["split", "id"], "tf", "bucket", "count")
 
 
-def _train_tf(spark: SparkSession, data_dir: str, num_features: int = NUM_FEATURES) -> DataFrame:
-    return tx.hashed_counts(tx.tokenize(_train(spark, data_dir)), num_features=num_features)
+def _counts(rows: DataFrame) -> DataFrame:
+    return tx.hashed_counts(tx.tokenize(rows), num_features=NUM_FEATURES)
 
 
-def comment_idf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Document frequency and IDF of each of 1,024 buckets over prepared training comments."""
-    return tx.idf_table(spark, tx.fit_idf(_train_tf(spark, data_dir)))
+def comment_idf_all_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Document frequency and IDF of each of 1,024 buckets over all complete training comments."""
+    return tx.idf_table(spark, tx.fit_idf(_counts(_train(spark, data_dir, cap=None))))
 
 
-def comment_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """TF-IDF weights per (split, id, bucket) with a non-zero count; IDF from training."""
-    train = tx.hashed_counts(tx.tokenize(_train(spark, data_dir)), num_features=NUM_FEATURES)
-    test = tx.hashed_counts(tx.tokenize(_test(spark, data_dir)), num_features=NUM_FEATURES)
+def comment_tfidf_all_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TF-IDF weights per (split, id, bucket) with a non-zero count; IDF from all training comments."""
+    # Stored once, for the IDF and for the weights.
+    path = work_dir(spark, "train-counts")
+    _counts(_train(spark, data_dir, cap=None)).select("id", "tf").write.parquet(path)
+    train, test = spark.read.parquet(path), _counts(_test(spark, data_dir))
     idf = tx.idf_table(spark, tx.fit_idf(train))
     docs = (train.select(F.lit("train").alias("split"), "id", "tf")
                  .unionByName(test.select(F.lit("test").alias("split"), "id", "tf")))
@@ -166,9 +171,9 @@ def comment_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     return weights.select("split", "id", "bucket", (F.col("count") * F.col("idf")).alias("weight"))
 
 
-def comment_vocabulary(spark: SparkSession, data_dir: str, min_count: int = 5) -> DataFrame:
-    """Tokens seen at least ``min_count`` times in prepared training comments."""
-    tokens = tx.tokenize(_train(spark, data_dir)).select(F.explode("tokens").alias("token"))
+def comment_vocabulary_all_rows(spark: SparkSession, data_dir: str, min_count: int = 5) -> DataFrame:
+    """Tokens seen at least ``min_count`` times in all complete training comments."""
+    tokens = tx.tokenize(_train(spark, data_dir, cap=None)).select(F.explode("tokens").alias("token"))
     return (tokens.groupBy("token").agg(F.count(F.lit(1)).alias("cnt"))
                   .where(F.col("cnt") >= min_count))
 
@@ -214,7 +219,7 @@ def length_auc_by_split(train: DataFrame, test: DataFrame) -> DataFrame:
 def comment_length_auc_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC area of comment length per target on training and test comments side by side,
     to check that the fixed score behaves alike on both."""
-    return length_auc_by_split(_train(spark, data_dir), _test(spark, data_dir))
+    return length_auc_by_split(_train(spark, data_dir, cap=None), _test(spark, data_dir))
 
 
 _TEST_UNPIVOTED_SQL = "\nUNION ALL\n".join(
@@ -223,7 +228,7 @@ _TEST_UNPIVOTED_SQL = "\nUNION ALL\n".join(
 
 _SPLIT_UNPIVOTED_SQL = "\nUNION ALL\n".join(
     f"SELECT '{split}' AS split, '{t}' AS target, length(comment_text) AS s, {t} AS label "
-    f"FROM ({sql})" for split, sql in [("train", COMMENT_TRAIN_PREPARE_SQL),
+    f"FROM ({sql})" for split, sql in [("train", ALL_TRAIN_ROWS_SQL),
                                         ("test", COMMENT_TEST_PREPARE_SQL)] for t in LABELS)
 
 COMMENT_LENGTH_AUC_BY_SPLIT_SQL = f"""

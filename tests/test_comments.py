@@ -8,14 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import text_features as tx
-from tessera.operators.auc import roc_auc
+from tessera.operators.auc import area_under_curve, roc_auc
 from tessera.plans import comments as C
 from tests.conftest import compare_with_sql, data_dir
 
 SQL_CASES = [
     (C.comment_train_prepare, C.COMMENT_TRAIN_PREPARE_SQL),
     (C.comment_test_prepare, C.COMMENT_TEST_PREPARE_SQL),
-    (C.toxic_comments, C.TOXIC_COMMENTS_SQL),
+    (C.toxic_comments_all_rows, C.TOXIC_COMMENTS_ALL_ROWS_SQL),
     (C.comment_label_balance, C.COMMENT_LABEL_BALANCE_SQL),
     (C.score_roc_auc, C.SCORE_ROC_AUC_SQL),
     (C.comment_length_auc_by_split, C.COMMENT_LENGTH_AUC_BY_SPLIT_SQL),
@@ -75,7 +75,7 @@ def test_term_buckets_sum_to_token_counts(spark):
 
 def test_idf_and_tfidf(spark):
     d = data_dir()
-    idf = {r.bucket: r for r in C.comment_idf(spark, d).collect()}
+    idf = {r.bucket: r for r in C.comment_idf_all_rows(spark, d).collect()}
     assert sorted(idf) == list(range(1024))
     train = C.comment_train_prepare(spark, d)
     n_docs = train.count()
@@ -85,7 +85,7 @@ def test_idf_and_tfidf(spark):
     for b, r in idf.items():
         assert r.df == df_counts.get(b, 0)
         assert r.idf == pytest.approx(math.log((n_docs + 1) / (r.df + 1)), rel=1e-12)
-    tfidf = C.comment_tfidf(spark, d).where(F.col("split") == "train")
+    tfidf = C.comment_tfidf_all_rows(spark, d).where(F.col("split") == "train")
     counts = {(r.id, r.bucket): r["count"] for r in buckets.collect()}
     got = {(r.id, r.bucket): r.weight for r in tfidf.collect()}
     assert got.keys() == counts.keys()
@@ -95,7 +95,7 @@ def test_idf_and_tfidf(spark):
 
 def test_vocabulary_and_word_vectors(spark):
     d = data_dir()
-    vocab = {r.token: r.cnt for r in C.comment_vocabulary(spark, d).collect()}
+    vocab = {r.token: r.cnt for r in C.comment_vocabulary_all_rows(spark, d).collect()}
     words = {r.word: r.vector for r in C.comment_word2vec_vectors(spark, d).collect()}
     assert set(words) == set(vocab)
     assert all(len(v) == 100 and all(math.isfinite(x) for x in v) for v in words.values())
@@ -247,3 +247,26 @@ def test_test_rows_do_not_change_the_model(spark):
     np.testing.assert_allclose(a.coefficients.toArray(), b.coefficients.toArray(), rtol=1e-9,
                                atol=1e-12)
     assert a.intercept == pytest.approx(b.intercept, rel=1e-9)
+
+
+def test_area_of_billions_of_rows_per_class(spark):
+    big = 4_000_000_000
+    rows = spark.createDataFrame([(big, 0, 0), (0, big, 0), (big, big, big)], "pos long, neg long, below long")
+    area = rows.agg(area_under_curve(F.col("pos"), F.col("neg"), F.col("below"))).first()[0]
+    assert area == pytest.approx(3 / 8)
+
+
+def test_uncapped_results_cover_more_than_the_cap(spark, scratch):
+    n = C.TRAIN_CAP + 500
+    labels = [F.lit("1").alias(t) if t == "toxic" else (F.col("id") % 2).cast("string").alias(t) for t in C.LABELS]
+    text = F.concat(F.lit("made up words "), F.repeat(F.lit("x"), (F.col("id") % 7).cast("int")))
+    train = spark.range(n).select(F.format_string("%016x", "id").alias("id"), text.alias("comment_text"), *labels)
+    train.write.parquet(scratch + "/comments_train.parquet")
+    train.limit(5).select("id", "comment_text").write.parquet(scratch + "/comments_test.parquet")
+    train.limit(5).select("id", *C.LABELS).write.parquet(scratch + "/comment_test_labels.parquet")
+    assert C.toxic_comments_all_rows(spark, scratch).count() == n
+    assert C.comment_idf_all_rows(spark, scratch).agg(F.max("df")).first()[0] == n
+    assert C.comment_tfidf_all_rows(spark, scratch).where("split = 'train'").select("id").distinct().count() == n
+    assert {r.token: r.cnt for r in C.comment_vocabulary_all_rows(spark, scratch).collect()}["made"] == n
+    areas = C.comment_length_auc_by_split(spark, scratch).where("split = 'train'").collect()
+    assert {r.n for r in areas} == {n}
