@@ -12,7 +12,7 @@ Neighbours in this order that share 50 bytes are a repeat.
 
 from __future__ import annotations
 
-from functools import cmp_to_key
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,18 +28,22 @@ ANCHOR = 26
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BYTES = np.random.default_rng(17).integers(0, 1 << 63, 256, np.uint64)
 _BLOCK = 1 << 20
-_MODULUS = (1 << 61) - 1
+_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
 
-def _window_anchors(data: np.ndarray) -> np.ndarray:
-    """The anchor hash of each window that starts in ``data``."""
+def _gram_hashes(data: np.ndarray) -> np.ndarray:
+    """A hash of each 26-byte string in ``data``."""
     grams = {1: _BYTES[data]}
     for n in (1, 2, 4, 8):
         grams[2 * n] = grams[n][:-n] * _BASE ** np.uint64(n) + grams[n][n:]
     m = len(data) - ANCHOR + 1
     least = grams[16][:m] * _BASE ** np.uint64(10) + grams[8][16:16 + m] * _BASE ** np.uint64(2) + grams[2][24:24 + m]
     least = (least ^ least >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-    least ^= least >> np.uint64(32)
+    return least ^ least >> np.uint64(32)
+
+
+def _window_anchors(least: np.ndarray) -> np.ndarray:
+    """The anchor of each window, the smallest of the hashes in it."""
     for n in (1, 2, 4, 8):
         least = np.minimum(least[:-n], least[n:])
     return np.minimum(least[:-9], least[9:])
@@ -49,7 +53,8 @@ def anchored_runs(text: bytes, codes: int) -> tuple[np.ndarray, np.ndarray, np.n
     """Runs of windows with one anchor: code (below ``codes``), first window, end of the run."""
     found = []
     for at in range(0, len(text) - LENGTH + 1, _BLOCK):
-        anchors = _window_anchors(np.frombuffer(text, np.uint8, min(_BLOCK + LENGTH - 1, len(text) - at), at))
+        data = np.frombuffer(text, np.uint8, min(_BLOCK + LENGTH - 1, len(text) - at), at)
+        anchors = _window_anchors(_gram_hashes(data))
         starts = np.concatenate([[0], np.flatnonzero(anchors[1:] != anchors[:-1]) + 1])
         found.append((anchors[starts] % np.uint64(codes), at + starts, at + np.append(starts[1:], len(anchors))))
     if not found:
@@ -120,16 +125,29 @@ def _shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
 
 def _pieces(docs: DataFrame, shared: DataFrame, buckets: int) -> DataFrame:
     """Texts of the runs with a shared anchor: code, doc, doc_id, start, content."""
+    names = ["code", "doc", "doc_id", "start", "content"]
+
+    def batch_of(found: list[tuple]) -> pa.RecordBatch:
+        docs_here, ids, codes, starts, contents = zip(*found)
+        counts = [len(c) for c in codes]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate(codes)), pa.array(np.repeat(docs_here, counts)), pa.array(np.repeat(ids, counts)),
+             pa.array(np.concatenate(starts)), pa.array(list(chain.from_iterable(contents)), pa.binary())], names)
+
     def run(batches):
+        found, size = [], 0
         for batch in batches:
             for doc, doc_id, text, wanted in zip(*(c.to_pylist() for c in batch.columns)):
                 codes, starts, ends = anchored_runs(text, buckets << 32)
                 hit = np.isin(codes, np.concatenate([np.frombuffer(w, np.int64) for w in wanted]))
-                starts, n = starts[hit], int(hit.sum())
-                content = [text[i:j + LENGTH - 1] for i, j in zip(starts.tolist(), ends[hit].tolist())]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(codes[hit]), pa.array([doc] * n, pa.int64()), pa.array([doc_id] * n, pa.int64()),
-                     pa.array(starts), pa.array(content, pa.binary())], ["code", "doc", "doc_id", "start", "content"])
+                starts, ends = starts[hit], ends[hit] + LENGTH - 1
+                found.append((doc, doc_id, codes[hit], starts, [text[i:j] for i, j in zip(starts.tolist(), ends.tolist())]))
+                size += len(starts)
+                if size > 1 << 16:
+                    yield batch_of(found)
+                    found, size = [], 0
+        if found:
+            yield batch_of(found)
 
     wanted = stored(shared.groupBy("doc").agg(F.collect_list("codes").alias("wanted")), "shared")
     rows = split_by_keys(docs, "doc", wanted)[0].dropDuplicates(["doc"]).join(wanted, "doc")
@@ -137,69 +155,108 @@ def _pieces(docs: DataFrame, shared: DataFrame, buckets: int) -> DataFrame:
         run, "code long, doc long, doc_id long, start long, content binary")
 
 
-def sorted_suffixes(text: bytes, starts: list[int]) -> list[list[int]]:
-    """Sort suffixes by their first 50 bytes; return the groups that have them in common."""
-    prefix, power = [0], [1]
-    for byte in text:
-        prefix.append((prefix[-1] * 263 + byte + 1) % _MODULUS)
-    for _ in range(LENGTH):
-        power.append(power[-1] * 263 % _MODULUS)
-
-    def compare(a: int, b: int) -> int:
-        low, high = 0, LENGTH  # the common extension lies between these
-        while low < high:
-            n = (low + high + 1) // 2
-            if (prefix[a + n] - prefix[b + n] - (prefix[a] - prefix[b]) * power[n]) % _MODULUS:
-                high = n - 1
-            else:
-                low = n
-        if low == LENGTH:  # verify: equal hashes may stand for different bytes
-            x, y = text[a:a + LENGTH], text[b:b + LENGTH]
-            return (x > y) - (x < y)
-        return text[a + low] - text[b + low]
-
-    groups: list[list[int]] = []
-    for start in sorted(starts, key=cmp_to_key(compare)):
-        if groups and text.startswith(text[start:start + LENGTH], groups[-1][0]):
-            groups[-1].append(start)
-        else:
-            groups.append([start])
-    return groups
-
-
-def _earliest(contents: list[tuple[int, int, bytes]]) -> list[tuple[int, int, int, int]]:
-    """For pieces (name, first doc_id, content) with one anchor: runs of windows
-    (name, from, to, smallest doc_id with the same window)."""
-    text, owner, starts = b"".join(c for _, _, c in contents), {}, []
-    at = 0
-    for place, (_, _, content) in enumerate(contents):
-        for i in range(len(content) - LENGTH + 1):
-            owner[at + i] = place, i
-            starts.append(at + i)
-        at += len(content)
-    least = {}
-    for group in sorted_suffixes(text, starts):
-        first = min(contents[owner[s][0]][1] for s in group)
-        least.update((owner[s], first) for s in group)
-    rows = []
-    for (place, i), first in sorted(least.items()):
-        name = contents[place][0]
-        if rows and rows[-1][0] == name and rows[-1][2] == i - 1 and rows[-1][3] == first:
-            rows[-1] = (name, rows[-1][1], i, first)
-        else:
-            rows.append((name, i, i, first))
-    return rows
+def sorted_suffixes(data: np.ndarray, starts: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort suffixes by group and their first 50 bytes.
+
+    ``group`` is ascending.  Returns the order and, for each place in it, whether
+    the suffix differs from the one before.  All groups are merged at the same time.
+    """
+    power = np.full(len(data) + 1, _INVERSE)
+    power[0] = 1
+    power = np.cumprod(power)  # of the inverse, so that hashes of different places compare
+    forward = np.full(len(data), _BASE)
+    forward[:1] = 1
+    prefix = np.append(np.uint64(0), np.cumsum(_BYTES[data] * np.cumprod(forward)))
+
+    def common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Length of the common extension, up to 50, by a binary search over prefix hashes."""
+        low, high = np.zeros(len(a), np.int64), np.full(len(a), LENGTH)
+        at_a, at_b, by_a, by_b = prefix[a], prefix[b], power[a], power[b]
+        for _ in range(LENGTH.bit_length()):
+            n = (low + high + 1) >> 1
+            equal = (prefix[a + n] - at_a) * by_a == (prefix[b + n] - at_b) * by_b
+            low, high = np.where(equal, n, low), np.where(equal, high, np.maximum(n - 1, low))
+        return low
+
+    def before(a: np.ndarray, b: np.ndarray, or_equal: np.ndarray) -> np.ndarray:
+        n = common(a, b)
+        last = np.minimum(n, LENGTH - 1)
+        return np.where(n == LENGTH, or_equal, data[a + last] < data[b + last])
+
+    heads = np.flatnonzero(np.append(True, group[1:] != group[:-1])[:len(group)])
+    sizes = np.diff(np.append(heads, len(group)))
+    order = np.arange(len(starts))
+    width = 1
+    while len(sizes) and width < sizes.max():  # merge neighbouring runs of this width
+        large = sizes > width
+        first, size = np.repeat(heads[large], sizes[large]), np.repeat(sizes[large], sizes[large])
+        place = np.arange(len(first)) - np.repeat(np.cumsum(sizes[large]) - sizes[large], sizes[large])
+        own = place // width
+        low = np.minimum((own ^ 1) * width, size)
+        other, high = low.copy(), np.minimum(low + width, size)
+        mine, right = starts[order[first + place]], own % 2 == 1
+        open_ = np.flatnonzero(low < high)
+        while len(open_):  # how many of the other run come before this suffix
+            middle = (low[open_] + high[open_]) >> 1
+            less = before(starts[order[first[open_] + middle]], mine[open_], right[open_])
+            low[open_], high[open_] = np.where(less, middle + 1, low[open_]), np.where(less, high[open_], middle)
+            open_ = open_[low[open_] < high[open_]]
+        merged = order.copy()
+        merged[first + own // 2 * 2 * width + place % width + low - other] = order[first + place]
+        order, width = merged, 2 * width
+
+    windows = np.lib.stride_tricks.sliding_window_view(data, LENGTH) if len(data) >= LENGTH else np.zeros((0, LENGTH), np.uint8)
+    new, sorted_ = np.ones(len(order), bool), True
+    for at in range(1, len(order), _BLOCK >> 4):  # verify: equal hashes may stand for different bytes
+        to = min(at + (_BLOCK >> 4), len(order))
+        a, b = windows[starts[order[at - 1:to - 1]]], windows[starts[order[at:to]]]
+        differ = a != b
+        where = differ.argmax(axis=1)[:, None]
+        same_group = group[order[at - 1:to - 1]] == group[order[at:to]]
+        new[at:to] = ~same_group | differ.any(axis=1)
+        wrong = np.take_along_axis(a, where, 1) > np.take_along_axis(b, where, 1)
+        sorted_ &= not (same_group & wrong[:, 0]).any()
+    if sorted_:
+        return order, new
+    keys = [(g, windows[s].tobytes()) for g, s in zip(group.tolist(), starts)]  # hashes have misled the sort
+    order = sorted(range(len(keys)), key=keys.__getitem__)
+    return np.array(order), np.array([True] + [keys[i] != keys[j] for i, j in zip(order, order[1:])])
+
+
+def _earliest(codes: np.ndarray, firsts: np.ndarray, contents: list[bytes]) -> tuple[np.ndarray, ...]:
+    """For pieces with their anchor's code and first doc_id: runs of windows
+    (piece, from, to, smallest doc_id with the same window)."""
+    data = np.frombuffer(b"".join(contents), np.uint8)
+    lengths = np.array([len(c) for c in contents])
+    begins = np.cumsum(lengths) - lengths
+    counts = lengths - LENGTH + 1
+    piece = np.repeat(np.arange(len(contents)), counts)
+    inside = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
+    starts = begins[piece] + inside
+    # Equal windows have their anchor at the same distance, so only those are compared.
+    grams = _gram_hashes(data)
+    own = np.repeat(_window_anchors(grams)[begins], lengths)
+    anchors = np.flatnonzero(grams == own[:len(grams)])
+    distance = anchors[np.searchsorted(anchors, starts)] - starts
+    by_group = np.lexsort((distance, codes[piece]))
+    group = np.cumsum(np.append(0, (np.diff(codes[piece][by_group]) != 0) | (np.diff(distance[by_group]) != 0)))
+    order, new = sorted_suffixes(data, starts[by_group], group)
+    order, heads = by_group[order], np.flatnonzero(new)
+    first = np.empty(len(order), np.int64)
+    first[order] = np.repeat(np.minimum.reduceat(firsts[piece[order]], heads), np.diff(np.append(heads, len(order))))
+    cut = np.flatnonzero(np.append(True, (piece[1:] != piece[:-1]) | (first[1:] != first[:-1])))
+    return piece[cut], inside[cut], inside[np.append(cut[1:], len(piece)) - 1], first[cut]
 
 
 def _suffix_sorted(contents: DataFrame, buckets: int) -> DataFrame:
     def run(table: pa.Table) -> pa.Table:
-        groups: dict[int, list] = {}
-        for code, *piece in zip(*(table.column(c).to_pylist() for c in ("code", "name", "first", "content"))):
-            groups.setdefault(code, []).append(tuple(piece))
-        rows = [(code, *row) for code, group in groups.items() for row in _earliest(group)]
-        return pa.Table.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], ["code", "name", "from", "to", "first"])
+        codes, names, firsts, lasts = (table.column(c).to_numpy() for c in ("code", "name", "first", "last"))
+        piece, start, end, first = _earliest(codes, firsts, table.column("content").to_pylist())
+        useful = first < lasts[piece]
+        columns = (codes[piece], names[piece], start, end, first)
+        return pa.Table.from_arrays([pa.array(c[useful]) for c in columns], ["code", "name", "from", "to", "first"])
 
-    return contents.withColumn("bucket", F.pmod(F.xxhash64("code"), F.lit(16 * buckets))).groupBy("bucket").applyInArrow(
+    return contents.withColumn("bucket", F.pmod(F.xxhash64("code"), F.lit(4 * buckets))).groupBy("bucket").applyInArrow(
         run, "code long, name long, `from` long, `to` long, first long")
 
 
@@ -210,19 +267,28 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pieces = stored(_pieces(docs, _shared_anchors(docs, buckets), buckets), "pieces")
-    contents = stored(pieces.groupBy("code", "content").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                      .withColumn("name", F.xxhash64("content")), "contents")
-    several = contents.groupBy("code").agg(F.count("*").alias("n")).where("n > 1").select("code")
-    mixed = _suffix_sorted(contents.join(several, "code", "left_semi"), buckets)
-    alone = contents.join(several, "code", "left_anti").where("first < last").select(
-        "code", "name", F.lit(0).cast("long"), F.octet_length("content").cast("long") - LENGTH, "first")
-    runs = mixed.union(alone)
-    hits = pieces.select("code", F.xxhash64("content").alias("name"), "doc", "doc_id", "start").join(
-        runs, ["code", "name"]).where("first < doc_id")
+    named = pieces.withColumn("name", F.xxhash64("content"))
+    ends = [F.min("doc_id").alias("first"), F.max("doc_id").alias("last")]
+    contents = stored(named.groupBy("code", "name").agg(*ends, F.max(F.octet_length("content")).alias("length")), "contents")
+    several = stored(contents.groupBy("code").agg(F.count("*").alias("n")).where("n > 1").select("code"), "several")
+    differing = split_by_keys(named, "code", several)[0].groupBy("code", "name").agg(*ends, F.first("content").alias("content"))
+    mixed = _suffix_sorted(differing.join(several, "code", "left_semi"), buckets)
+    alone = contents.where("first < last").join(several, "code", "left_anti").select(
+        "code", "name", F.lit(0).cast("long"), F.col("length").cast("long") - LENGTH, "first")
+    runs = stored(mixed.union(alone), "runs")
+    hits = named.select("code", "name", "doc", "doc_id", "start").join(runs, ["code", "name"]).where("first < doc_id")
     return hits.groupBy("doc").agg(F.collect_list(F.struct(
         (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to") + LENGTH).alias("end"))).alias("spans"))
 
 
+def _later_copies(rows: DataFrame) -> DataFrame:
+    """doc and n_bytes of the rows whose whole text a smaller doc_id has."""
+    texts = rows.select("doc", "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("digest"))
+    texts = stored(texts.where(F.col("n_bytes") >= LENGTH), "digests")
+    firsts = texts.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return stored(texts.join(firsts, "digest").where("first < doc_id").select("doc", "n_bytes").distinct(), "copies")
+
+
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     merged: list[tuple[int, int]] = []
     for start, end in sorted(spans):
@@ -243,7 +309,11 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rows = docs.select(F.xxhash64(id_col, text_col).alias("doc"),
                        F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("doc_id"),
                        F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"), F.col(id_col).alias("id"))
-    spans = stored(repeated_spans(rows.select("doc", "doc_id", "text")), "spans")
+    copies = _later_copies(rows)
+    maybe, others = split_by_keys(rows.select("doc", "doc_id", "text"), "doc", copies)
+    spans = repeated_spans(maybe.join(copies, "doc", "left_anti").union(others))
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("n_bytes").alias("end")))
+    spans = stored(spans.union(copies.select("doc", whole)), "spans")
 
     def run(batches):
         for batch in batches:

@@ -1,5 +1,8 @@
 import random
 
+import numpy as np
+
+from tessera.llm import repeated_spans
 from tessera.llm.repeated_spans import LENGTH, remove_repeated_spans, sorted_suffixes
 
 
@@ -18,14 +21,25 @@ def plain(rows):
     return out
 
 
-def test_suffixes_are_sorted_and_grouped():
+def test_suffixes_are_sorted_within_their_groups():
     rng = random.Random(1)
-    text = bytes(rng.choices(b"ab", k=40)) * 6 + bytes(rng.choices(b"ab", k=300))
-    starts = list(range(len(text) - LENGTH + 1))
-    groups = sorted_suffixes(text, starts)
-    heads = [text[g[0]:g[0] + LENGTH] for g in groups]
-    assert heads == sorted({text[i:i + LENGTH] for i in starts})
-    assert all(text[i:i + LENGTH] == h for h, g in zip(heads, groups) for i in g)
+    text = bytes(rng.choices(b"ab", k=40)) * 6 + bytes(rng.choices(b"ab", k=300)) + b"a" * 90
+    starts = np.array(rng.sample(range(len(text) - LENGTH + 1), len(text) - LENGTH + 1))
+    group = np.sort(np.array(rng.choices([0, 1, 1, 1, 2, 5], k=len(starts))))
+    order, new = sorted_suffixes(np.frombuffer(text, np.uint8), starts, group)
+    assert sorted(order) == list(range(len(starts)))
+    found = [(group[i], text[starts[i]:starts[i] + LENGTH]) for i in order]
+    assert found == sorted(found)
+    assert list(new) == [True] + [a != b for a, b in zip(found, found[1:])]
+
+
+def test_suffixes_are_sorted_when_hashes_collide(monkeypatch):
+    monkeypatch.setattr(repeated_spans, "_BYTES", np.zeros(256, np.uint64))
+    text = bytes(random.Random(2).choices(b"abc", k=200))
+    starts = np.arange(len(text) - LENGTH + 1)
+    order, new = sorted_suffixes(np.frombuffer(text, np.uint8), starts, np.zeros(len(starts), np.int64))
+    found = [text[i:i + LENGTH] for i in order]
+    assert found == sorted(found) and new.sum() == len(set(found))
 
 
 def test_matches_a_comparison_of_all_strings(spark):
