@@ -110,8 +110,8 @@ def admission_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def out_of_fold_predictions(train: DataFrame, k: int = K) -> DataFrame:
-    """``(serial_no, fold, chance_of_admit, prediction)`` for every row in a fold,
-    predicted by the model that did not see that fold."""
+    """``(serial_no, fold, chance_of_admit, prediction)`` for every row, predicted by the
+    model that did not see its fold; rows left over by equal folds have neither."""
     folded = ls.assign_folds(train, ORDER, k)
     _, weights = ls.cross_validate(folded, FEATURES, LABEL, k)
     fold = F.col("fold")
@@ -119,7 +119,7 @@ def out_of_fold_predictions(train: DataFrame, k: int = K) -> DataFrame:
     for f, w in enumerate(weights):
         branch = ls.prediction(FEATURES, w)
         pred = F.when(fold == f, branch) if pred is None else pred.when(fold == f, branch)
-    return folded.where(fold.isNotNull()).select(ORDER, "fold", LABEL, pred.alias("prediction"))
+    return folded.select(ORDER, "fold", LABEL, pred.alias("prediction"))
 
 
 def admission_cv_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -261,28 +261,37 @@ FROM (VALUES {", ".join(f"('{t}')" for t in LABELS)}) t(target) LEFT JOIN a USIN
 
 # ----------------------------------------------------------------- features
 
+def _fit_tfidf(tokens: DataFrame, num_features: int = NUM_FEATURES):
+    """IDF model of the training rows, and their stored TF-IDF features."""
+    tf = tx.hashed_counts(tokens, num_features=num_features)
+    model = tx.fit_idf(tf)
+    return model, checkpoint(model.transform(tf).select("id", "features", *LABELS))
+
+
 def tfidf_features(train_tokens: DataFrame, test_tokens: DataFrame,
                    num_features: int = NUM_FEATURES) -> tuple[DataFrame, DataFrame]:
-    """Stored TF-IDF feature tables for training and test rows; IDF from training."""
-    tf_train = tx.hashed_counts(train_tokens, num_features=num_features)
+    """TF-IDF features of training rows (stored) and test rows; IDF from training."""
+    model, train = _fit_tfidf(train_tokens, num_features)
     tf_test = tx.hashed_counts(test_tokens, num_features=num_features)
-    model = tx.fit_idf(tf_train)
-    keep = ["id", "features", *LABELS]
-    return (checkpoint(model.transform(tf_train).select(*keep)),
-            checkpoint(model.transform(tf_test).select(*keep)))
+    return train, model.transform(tf_test).select("id", "features", *LABELS)
 
 
 def _tokens(df: DataFrame) -> DataFrame:
     return checkpoint(tx.tokenize(df).select("id", "tokens", *LABELS))
 
 
+def _scored(test: DataFrame) -> DataFrame:
+    """Test rows with a scored label for at least one target."""
+    return test.where((F.greatest(*LABELS) != -1) | (F.least(*LABELS) != -1))
+
+
 def _tfidf_sets(spark: SparkSession, data_dir: str, cap: int | None = TRAIN_CAP):
-    return tfidf_features(_tokens(_train(spark, data_dir, cap)), _tokens(_test(spark, data_dir)))
+    return tfidf_features(_tokens(_train(spark, data_dir, cap)), tx.tokenize(_scored(_test(spark, data_dir))))
 
 
 def comment_logistic_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-target logistic coefficients over TF-IDF features of the training comments."""
-    train, _ = _tfidf_sets(spark, data_dir)
+    _, train = _fit_tfidf(_tokens(_train(spark, data_dir)))
     models = fit_targets(train, LABELS)
     rows = []
     for t in LABELS:
@@ -311,7 +320,7 @@ def comment_tfidf_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def comment_tfidf_auc_all_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """As comment_tfidf_auc, trained on every complete training comment (no cap)."""
     train, test = _tfidf_sets(spark, data_dir, cap=None)
-    return evaluate_targets(train, test, LABELS)
+    return evaluate_targets(train, test, LABELS, parallelism=2)
 
 
 def tfidf_size_sweep(train_tokens: DataFrame, test_tokens: DataFrame, sizes: list[int],
@@ -340,7 +349,7 @@ def tfidf_size_sweep(train_tokens: DataFrame, test_tokens: DataFrame, sizes: lis
 def comment_tfidf_size_sweep(spark: SparkSession, data_dir: str,
                              sizes: list[int] | None = None) -> DataFrame:
     """Held-out ROC area per (bucket count, target) for 512 to 8,192 buckets."""
-    return tfidf_size_sweep(_tokens(_train(spark, data_dir)), _tokens(_test(spark, data_dir)),
+    return tfidf_size_sweep(_tokens(_train(spark, data_dir)), _tokens(_scored(_test(spark, data_dir))),
                             sizes or SWEEP_SIZES)
 
 
@@ -359,32 +368,27 @@ def tfidf_auc_from_csv(spark: SparkSession, train_csv: str, test_csv: str, label
     labels = read_quoted_csv(spark, labels_csv, ["id", *LABELS])
     train = prepare_train(train_raw).repartition(parallelism)
     test = prepare_test(test_raw, labels).repartition(parallelism)
-    tr, te = tfidf_features(_tokens(train), _tokens(test), num_features)
+    tr, te = tfidf_features(_tokens(train), tx.tokenize(_scored(test)), num_features)
     return evaluate_targets(tr, te, LABELS)
 
 
-def word2vec_model(spark: SparkSession, train_tokens: DataFrame):
-    n_docs = train_tokens.count()
-    return tx.fit_word2vec(train_tokens, num_partitions=tx.word2vec_partitions(spark, n_docs))
-
-
 def comment_word2vec_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """100-dimensional word vectors learned from the prepared training comments."""
-    model = word2vec_model(spark, _tokens(_train(spark, data_dir)))
+    model = tx.fit_word2vec(_tokens(_train(spark, data_dir)))
     return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
 
 
-def _w2v_sets(spark: SparkSession, data_dir: str):
-    train_tokens, test_tokens = _tokens(_train(spark, data_dir)), _tokens(_test(spark, data_dir))
-    model = word2vec_model(spark, train_tokens)
+def _w2v_sets(train: DataFrame, test: DataFrame) -> tuple[DataFrame, DataFrame]:
+    train_tokens = _tokens(train)
+    model = tx.fit_word2vec(train_tokens)
     keep = ["id", "features", *LABELS]
     return (checkpoint(model.transform(train_tokens).select(*keep)),
-            checkpoint(model.transform(test_tokens).select(*keep)))
+            model.transform(tx.tokenize(test)).select(*keep))
 
 
 def comment_word2vec_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Averaged word vectors per prepared training and test comment."""
-    train, test = _w2v_sets(spark, data_dir)
+    train, test = _w2v_sets(_train(spark, data_dir), _test(spark, data_dir))
     return (train.select(F.lit("train").alias("split"), "id",
                          vector_to_array("features").alias("features"))
                  .unionByName(test.select(F.lit("test").alias("split"), "id",
@@ -393,5 +397,5 @@ def comment_word2vec_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comment_word2vec_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out ROC area per target of logistic classifiers over averaged word vectors."""
-    train, test = _w2v_sets(spark, data_dir)
+    train, test = _w2v_sets(_train(spark, data_dir), _scored(_test(spark, data_dir)))
     return evaluate_targets(train, test, LABELS)

@@ -17,7 +17,7 @@ from tessera.operators.moments import merge_moments, moments
 from tessera.functions.parsing import strip_line
 from tessera.session import read_table, work_dir
 from tessera.sources.sinks import write_text_report
-from tessera.sources.text_lines import (parse_integer_lines, quarantined_lines, read_lines,
+from tessera.sources.text_lines import (parse_integer_lines, quarantined_lines, read_lines, read_split_lines,
                                         valid_integers)
 
 PRICE_LINE_SCHEMA = "chunk string, line_no bigint, line string"
@@ -138,13 +138,14 @@ def require_all_valid(lines: DataFrame) -> None:
 
 
 def run_text_price_report(spark: SparkSession, path: str, out_dir: str,
-                          strict: bool = False) -> DataFrame:
+                          strict: bool = False, line_numbers: bool = False) -> DataFrame:
     """Moments of the prices in plain text files, one integer per line.
 
     Each file is a chunk.  With ``strict`` any line that is not an integer
-    fails the run instead of going to the quarantine.
+    fails the run instead of going to the quarantine.  Strict runs and those with
+    ``line_numbers`` tell where a bad line stands, and so read each file in one task.
     """
-    lines = read_lines(spark, path)
+    lines = (read_lines if strict or line_numbers else read_split_lines)(spark, path)
     if strict:
         require_all_valid(lines)
     return run_price_report(lines, out_dir, variance=True)
@@ -291,9 +292,10 @@ class ChunkSummaryTable:
     def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.schema("version bigint").parquet(f"{self.path}/commits")
-        except AnalysisException:
-            # No commit yet: the log folder does not exist.
-            return None
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None  # no commit yet
 
     def latest_version(self) -> int:
         log = self._log()
@@ -317,8 +319,8 @@ class ChunkSummaryTable:
         """
         previous = self.latest_version()
         version = previous + 1
-        delivered = batch_lines.select("chunk").distinct()
-        kept = self.current(previous).join(delivered, "chunk", "left_anti")
+        delivered = batch_lines.select(F.col("chunk").alias("delivered")).distinct()
+        kept = self.current(previous).join(delivered, F.col("chunk").eqNullSafe(F.col("delivered")), "left_anti")
         fresh = chunk_summaries(batch_lines)
         nxt = kept.unionByName(fresh)
         nxt.write.mode("overwrite").parquet(f"{self.path}/versions/v={version}")

@@ -24,6 +24,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         "chunk", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
+def read_split_lines(spark: SparkSession, path: str) -> DataFrame:
+    """As :func:`read_lines`, but large files are split over many tasks and ``line_no`` is NULL,
+    since a part of a file does not know how many lines come before it."""
+    return spark.read.text(path, lineSep="\n").select(
+        F.input_file_name().alias("chunk"), F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line"))
+
+
 def parse_integer_lines(lines: DataFrame, column: str = "line", out: str = "price") -> DataFrame:
     """Add ``out``: the line's integer, or NULL when the line is not one integer."""
     return lines.withColumn(out, integer_line(F.col(column)))

@@ -53,12 +53,11 @@ def _write_batch(paths: StreamPaths):
     return write
 
 
-def start(spark: SparkSession, paths: StreamPaths, max_files_per_trigger: int | None = None,
+def start(spark: SparkSession, paths: StreamPaths, max_files_per_trigger: int = 1000,
           available_now: bool = True) -> StreamingQuery:
     """Start the stream over ``paths.landing``."""
-    reader = spark.readStream.schema(PRICE_LINE_SCHEMA).option("recursiveFileLookup", True)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = (spark.readStream.schema(PRICE_LINE_SCHEMA).option("recursiveFileLookup", True)
+              .option("maxFilesPerTrigger", max_files_per_trigger))
     writer = (reader.parquet(paths.landing).writeStream
               .option("checkpointLocation", paths.checkpoint)
               .foreachBatch(_write_batch(paths)))
@@ -68,7 +67,7 @@ def start(spark: SparkSession, paths: StreamPaths, max_files_per_trigger: int |
 
 
 def run_available(spark: SparkSession, paths: StreamPaths,
-                  max_files_per_trigger: int | None = None) -> None:
+                  max_files_per_trigger: int = 1000) -> None:
     """Process every file that has landed so far, then stop.
 
     ``max_files_per_trigger`` bounds each micro-batch, so a large backlog is
@@ -82,7 +81,9 @@ def result(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The running count, mean and population variance over every batch so far."""
     try:
         summaries = spark.read.schema(SUMMARY_SCHEMA).parquet(paths.result)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         # Nothing written yet: no batch has run.
         summaries = spark.createDataFrame([], SUMMARY_SCHEMA)
     return merge_moments(summaries)

@@ -117,7 +117,9 @@ def test_out_of_fold_predictions_match_numpy(spark):
     X, y = pdf[A.FEATURES].to_numpy(float), pdf[A.LABEL].to_numpy(float)
     n, size = len(y), len(y) // 5
     got = {r.serial_no: r for r in A.admission_cv_predictions(spark, data_dir()).collect()}
-    assert len(got) == 5 * size
+    assert len(got) == n
+    left = set(pdf.serial_no[5 * size:])
+    assert {s for s, r in got.items() if r.fold is None and r.prediction is None} == left
     for f in range(5):
         test = np.zeros(n, bool)
         test[f * size:(f + 1) * size] = True

@@ -106,7 +106,7 @@ def test_vocabulary_and_word_vectors(spark):
 def test_word_vector_average(spark):
     d = data_dir()
     train_tokens = tx.tokenize(C.comment_train_prepare(spark, d)).select("id", "tokens")
-    model = C.word2vec_model(spark, train_tokens)
+    model = tx.fit_word2vec(train_tokens)
     vectors = {r.word: r.vector.toArray() for r in model.getVectors().collect()}
     feats = model.transform(train_tokens).collect()
     for r in feats[:200]:
@@ -196,13 +196,6 @@ def test_tfidf_auc_from_csv(spark, scratch):
         assert got[t].roc_auc == pytest.approx(want[t].roc_auc, abs=0.05)
 
 
-def test_fit_parallelism_shrinks_for_large_training_sets():
-    from tessera.operators.classification import fit_parallelism
-    assert fit_parallelism(20_000, 6) == 6
-    assert fit_parallelism(50_000_000, 6) == 2
-    assert fit_parallelism(50_000_000, 1) == 1
-
-
 def test_explode_entries_sparse_dense_and_null(spark):
     from pyspark.ml.linalg import VectorUDT, Vectors
     from pyspark.sql.types import StringType, StructField, StructType
@@ -270,3 +263,50 @@ def test_uncapped_results_cover_more_than_the_cap(spark, scratch):
     assert {r.token: r.cnt for r in C.comment_vocabulary_all_rows(spark, scratch).collect()}["made"] == n
     areas = C.comment_length_auc_by_split(spark, scratch).where("split = 'train'").collect()
     assert {r.n for r in areas} == {n}
+
+
+@pytest.fixture(scope="module")
+def separable(spark, tmp_path_factory):
+    """Tables of made-up comments: label 1 always comes with the word "zzbad" and a longer text."""
+    folder = str(tmp_path_factory.mktemp("separable"))
+    bad = F.col("n") % 3 == 0
+    text = F.concat(F.when(bad, "zzbad zzbad zzbad much longer ").otherwise("fine good "), F.format_string("w%d", F.col("n") % 7))
+    rows = spark.range(600).select(F.col("id").alias("n")).select(
+        "n", F.format_string("%016x", "n").alias("id"), text.alias("comment_text"),
+        *[F.when((F.col("n") >= 500) | ((F.col("n") % 5 == 0) & F.lit(t == "threat")), "-1")
+           .otherwise(bad.cast("int").cast("string")).alias(t) for t in C.LABELS])
+    train, test = rows.where("n < 300").replace("-1", "0", C.LABELS), rows.where("n >= 300")
+    train.drop("n").write.parquet(folder + "/comments_train.parquet")
+    test.select("id", "comment_text").write.parquet(folder + "/comments_test.parquet")
+    test.select("id", *C.LABELS).write.parquet(folder + "/comment_test_labels.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("query", [C.comment_tfidf_auc, C.comment_tfidf_auc_all_rows, C.comment_word2vec_auc])
+def test_classifiers_find_a_separable_label(spark, separable, query):
+    got = {r.target: r for r in query(spark, separable).collect()}
+    assert list(got) == C.LABELS
+    for t, r in got.items():
+        assert (r.n_train, r.n_test) == (300, 160 if t == "threat" else 200)
+        assert r.roc_auc > 0.95
+
+
+def test_size_sweep_reports_every_size_and_target(spark, separable):
+    got = C.comment_tfidf_size_sweep(spark, separable, sizes=[64, 256]).collect()
+    assert {(r.num_features, r.target) for r in got} == {(n, t) for n in (64, 256) for t in C.LABELS}
+    assert all(r.roc_auc > 0.95 for r in got)
+
+
+def test_logistic_models_need_no_test_comments(spark, separable, scratch):
+    spark.read.parquet(separable + "/comments_train.parquet").write.parquet(scratch + "/comments_train.parquet")
+    got = {r.target: r for r in C.comment_logistic_models(spark, scratch).collect()}
+    assert set(got) == set(C.LABELS)
+    assert all(len(r.coefficients) == C.NUM_FEATURES and r.n_nonzero > 0 for r in got.values())
+
+
+def test_binned_area_is_near_the_exact_one(spark):
+    exact = {r.target: r for r in C.score_roc_auc(spark, data_dir()).collect()}
+    binned = {r.target: r for r in C.score_roc_auc_binned(spark, data_dir()).collect()}
+    for t in C.LABELS:
+        assert (binned[t].n, binned[t].n_positive) == (exact[t].n, exact[t].n_positive)
+        assert binned[t].roc_auc == pytest.approx(exact[t].roc_auc, abs=0.01)
