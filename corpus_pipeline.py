@@ -10,14 +10,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.llm.language import language_dictionaries, predict_languages
 from tessera.llm.lines import drop_repeated_lines
 from tessera.llm.mixing import mix_documents
 from tessera.llm.packing import TOKENIZER_FILE, pack_documents
-from tessera.llm.simhash import near_duplicates
-from tessera.llm.texts import split_by_keys, stored
+from tessera.llm.simhash import drop_near_duplicates
+from tessera.llm.texts import stored
 from tessera.session import read_table
 
 
@@ -32,12 +31,9 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return drop_repeated_lines(docs)
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the one with the smallest id."""
-    groups = near_duplicates(docs)
-    others = stored(groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct(), "others")
-    touched, untouched = split_by_keys(docs, "doc_id", others)
-    return touched.join(others, "doc_id", "left_anti").union(untouched)
+    return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +49,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES = [
     ("language", keep_known_languages),
     ("lines", drop_lines),
-    ("near_duplicates", drop_near_duplicates),
+    ("near_duplicates", keep_one_of_near_duplicates),
     ("mixing", mix_sources),
     ("packing", pack),
 ]

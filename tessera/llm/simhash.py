@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.texts import stored
+from tessera.llm.texts import split_by_keys, stored
 from tessera.session import read_table
 
 SHINGLE_WORDS = 3
@@ -47,15 +47,19 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and fingerprint (a signed long) of every document; a null text counts as empty."""
+    """doc (a key of id and text), doc_id and fingerprint (a signed long) of every document.
+
+    A null text counts as empty.
+    """
     def run(batches):
         for batch in batches:
-            found = [fingerprint(text or b"", shingle_words) for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64())],
-                                             ["doc_id", "fingerprint"])
+            found = [fingerprint(text or b"", shingle_words) for text in batch.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.int64())],
+                                             ["doc", "doc_id", "fingerprint"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    return rows.mapInArrow(run, "doc_id long, fingerprint long")
+    rows = docs.select(F.xxhash64(id_col, text_col).alias("doc"), F.col(id_col).cast("long").alias("doc_id"),
+                       F.col(text_col).cast("binary").alias("text"))
+    return rows.mapInArrow(run, "doc long, doc_id long, fingerprint long")
 
 
 def _flips(radius: int, segments: int) -> list[int]:
@@ -89,21 +93,43 @@ def close_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE,
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE,
                     segments: int = SEGMENTS) -> DataFrame:
-    """Return doc_id, fingerprint and component_id for every row of ``docs``.
+    """Return doc_id, fingerprint, component_id, doc and kept for every row of ``docs``.
 
     component_id is the smallest doc_id that can be reached over links between
     fingerprints that differ in at most ``max_distance`` bits.  Texts without
     words have fingerprint 0 and link like any other.  Repeated rows stay, each
     with the same result; a component of null ids alone has a null component_id.
+    ``doc`` is a key of id and text, and ``kept`` is true for one such key of each
+    component, that of its smallest id.
     """
     prints = stored(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "doc")
+    distinct = prints.groupBy("fingerprint").agg(F.min(place).alias("first"))
     parts = connected_components(close_fingerprints(distinct, max_distance, segments))
     labelled = distinct.join(parts, distinct.fingerprint == parts.node, "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
-    smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    ids = labelled.join(smallest, "component").select("fingerprint", "component_id")
-    return prints.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id")
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
+    smallest = labelled.groupBy("component").agg(F.min("first").alias("smallest"))
+    firsts = labelled.join(smallest, "component").select("fingerprint", "smallest")
+    return prints.join(firsts, "fingerprint").select(
+        "doc_id", "fingerprint", F.col("smallest.doc_id").alias("component_id"), "doc",
+        (F.col("doc") == F.col("smallest.doc")).alias("kept"))
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                         shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """Keep one row of each group of near duplicates, the one with the smallest id.
+
+    Null ids come last.  Rows with equal id and text count as one document, of
+    which one row stays.  Only texts that may have to go are shuffled.
+    """
+    groups = stored(near_duplicates(docs, id_col, text_col, shingle_words, max_distance).select("doc", "kept"), "groups")
+    dropped = groups.where("NOT kept").select("doc").distinct()
+    repeated = groups.where("kept").groupBy("doc").agg(F.count("*").alias("n")).where("n > 1").select("doc")
+    changed = stored(dropped.withColumn("drop", F.lit(True)).union(repeated.withColumn("drop", F.lit(False))), "changed")
+    rows = docs.select(F.xxhash64(id_col, text_col).alias("doc"), F.struct(*docs.columns).alias("row"))
+    touched, untouched = split_by_keys(rows, "doc", changed)
+    left = touched.join(changed.where("drop"), "doc", "left_anti").dropDuplicates(["doc"])
+    return left.union(untouched).select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

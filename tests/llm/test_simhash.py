@@ -4,7 +4,7 @@ import pytest
 import xxhash
 
 from tessera.llm.components import connected_components
-from tessera.llm.simhash import close_fingerprints, fingerprint, near_duplicates
+from tessera.llm.simhash import close_fingerprints, drop_near_duplicates, fingerprint, near_duplicates
 
 
 def plain_components(nodes, linked):
@@ -66,3 +66,16 @@ def test_documents_get_the_smallest_reachable_id(spark):
     expected = [(7, 3 if near else 7), (3, 3), (9, 8), (8, 8), (8, 8), (None, None), (5, 5)]
     assert sorted(got, key=str) == sorted(expected, key=str)
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_one_row_of_each_group_stays(spark):
+    texts = ["first text " * 30, "second words of another kind " * 20, "third story with its own ending " * 20]
+    # Id 4 stands for two different texts, one of them a copy; one row is repeated; two ids are null.
+    rows = [(4, texts[0], 1), (2, texts[1], 2), (4, texts[1], 3), (6, texts[0], 4), (4, texts[0], 5),
+            (None, texts[2], 6), (None, texts[2], 7), (None, texts[1], 8), (9, None, 9), (8, "", 10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept int")
+    left = drop_near_duplicates(docs)
+    assert left.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in left.collect()), key=str) == sorted(
+        [(4, texts[0]), (2, texts[1]), (None, texts[2]), (8, "")], key=str)
+    assert drop_near_duplicates(docs.limit(0)).count() == 0
