@@ -41,6 +41,11 @@ class _GradientDescentParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasM
         "write the prediction as a one-element vector instead of a double",
         TypeConverters.toBoolean)
 
+    startSeed: Param[int] = Param(
+        Params._dummy(), "startSeed",
+        "seed of random starting weights between 0 and 1; without it they are zero",
+        TypeConverters.toInt)
+
     def __init__(self, *args):
         super().__init__(*args)
         self._setDefault(maxIter=1000, stepSize=0.01, statsMaxDim=64, predictionAsVector=False)
@@ -48,6 +53,15 @@ class _GradientDescentParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasM
     def setPredictionAsVector(self, value: bool):
         return self._set(predictionAsVector=value)
 
+    def setStartSeed(self, value: int):
+        return self._set(startSeed=value)
+
+    def starting_weights(self, n_features: int) -> np.ndarray:
+        """The weights before the first step, the intercept's last."""
+        if not self.isSet(self.startSeed):
+            return np.zeros(n_features + 1)
+        return np.random.default_rng(self.getOrDefault(self.startSeed)).random(n_features + 1)
+
     def setFeaturesCol(self, value: str):
         return self._set(featuresCol=value)
 
@@ -105,10 +119,9 @@ def _dot(x: Column, weights) -> Column:
                        lambda acc, v: acc + v)
 
 
-def _steps_from_stats(gram: np.ndarray, xty: np.ndarray, n: int, max_iter: int,
+def _steps_from_stats(gram: np.ndarray, xty: np.ndarray, n: int, w: np.ndarray, max_iter: int,
                       step: float) -> np.ndarray:
     a, c = gram / n, xty / n
-    w = np.zeros(len(c))
     with np.errstate(over="ignore", invalid="ignore"):
         for _ in range(max_iter):
             w = w - step * (a @ w - c)
@@ -163,13 +176,14 @@ class GradientDescentRegression(Estimator, _GradientDescentParams, DefaultParams
             for j in range(i, d + 1):
                 gram[i, j] = gram[j, i] = row[f"g_{i}_{j}"]
         xty = np.array([row[f"t_{i}"] for i in range(d + 1)])
-        return _steps_from_stats(gram, xty, int(row["n"]), self.getMaxIter(), self.getStepSize())
+        return _steps_from_stats(gram, xty, int(row["n"]), self.starting_weights(d),
+                                 self.getMaxIter(), self.getStepSize())
 
     def _fit_by_passes(self, dataset: DataFrame, d: int) -> np.ndarray:
         fcol, lcol = self.getFeaturesCol(), self.getLabelCol()
         cached = dataset.select(fcol, lcol).persist()
         try:
-            w = np.zeros(d + 1)
+            w = self.starting_weights(d)
             with np.errstate(over="ignore", invalid="ignore"):
                 for _ in range(self.getMaxIter()):
                     g = mean_gradient(cached, fcol, lcol, w[:-1], w[-1])

@@ -74,6 +74,11 @@ class Normal:
     def __add__(self, other: "Normal") -> "Normal":
         return Normal(self.n + other.n, self.gram + other.gram, self.xty + other.xty)
 
+    def without(self, feature: int) -> "Normal":
+        """The same problem with one feature left out."""
+        keep = np.delete(np.arange(len(self.xty)), feature)
+        return Normal(self.n, self.gram[np.ix_(keep, keep)], self.xty[keep])
+
     def solve(self) -> np.ndarray:
         """A minimiser of ||Xw - y||^2; the minimum-norm one if X is rank deficient."""
         if self.n == 0:

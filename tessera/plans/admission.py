@@ -127,6 +127,33 @@ def admission_cv_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return out_of_fold_predictions(_train(spark, data_dir))
 
 
+def feature_ablation(train: DataFrame, k: int = K, features=FEATURES) -> DataFrame:
+    """``(left_out, n, mse)``: cross-validated error with each feature left out, and with none.
+
+    The sums of all fits come from one pass, and one more pass scores every row with all fits.
+    """
+    folded = ls.assign_folds(train, ORDER, k)
+    parts = {r["fold"]: ls.Normal.from_row(r, len(features))
+             for r in ls.gram_sums(folded, features, LABEL, group="fold").collect()}
+    total = sum((part for part in list(parts.values())[1:]), next(iter(parts.values())))
+    errors = {}
+    for i, left_out in enumerate(["none", *features]):
+        used = [f for f in features if f != left_out]
+        fits = [total - parts[f] for f in range(k)]
+        weights = [(fit.without(i - 1) if i else fit).solve() for fit in fits]
+        predicted = F.coalesce(*(F.when(F.col("fold") == f, ls.prediction(used, w)) for f, w in enumerate(weights)))
+        errors[left_out] = F.avg(F.pow(predicted - F.col(LABEL), 2))
+    scores = folded.where("fold IS NOT NULL").agg(
+        F.count("*").alias("n"), F.array(*(F.struct(F.lit(name).alias("left_out"), e.alias("mse"))
+                                           for name, e in errors.items())).alias("runs"))
+    return scores.select("n", F.explode("runs").alias("run")).select("run.left_out", "n", "run.mse")
+
+
+def admission_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which applicant features matter: the error of least squares without each of them."""
+    return feature_ablation(_train(spark, data_dir))
+
+
 def read_applicants(spark: SparkSession, path: str) -> DataFrame:
     """Applicant rows from Parquet, or from a headed CSV (``.csv``) read by position.
 

@@ -178,6 +178,33 @@ def comment_vocabulary_all_rows(spark: SparkSession, data_dir: str, min_count: i
                   .where(F.col("cnt") >= min_count))
 
 
+def label_terms(train: DataFrame, min_docs: int = 5) -> DataFrame:
+    """How strongly each token found in ``min_docs`` comments or more goes with each label.
+
+    lift is the label's share among comments with the token over its share among
+    all; chi2 tests the 2 x 2 table of token and label.
+    """
+    positive = [F.sum((F.col(t) == 1).cast("long")).alias(t) for t in LABELS]
+    totals = train.agg(F.count("*").alias("n"), *positive).first()
+    tokens = tx.tokenize(train).select(F.explode(F.array_distinct("tokens")).alias("token"), *LABELS)
+    counts = tokens.groupBy("token").agg(F.count("*").alias("n_docs"), *positive).where(F.col("n_docs") >= min_docs)
+    per_label = counts.select("token", "n_docs", F.explode(F.array(*(F.struct(
+        F.lit(t).alias("target"), F.col(t).alias("n_positive"), F.lit(float(totals[t] or 0)).alias("p"))
+        for t in LABELS))).alias("x")).select("token", "n_docs", "x.*")
+    n, p, docs, hit = F.lit(float(totals["n"])), F.col("p"), F.col("n_docs").cast("double"), F.col("n_positive")
+    # ad - bc equals N a - (a + b)(a + c).
+    divisor = docs * (n - docs) * p * (n - p)
+    return per_label.select(
+        "target", "token", "n_docs", "n_positive",
+        F.when(p > 0, (hit / docs) / (p / n)).alias("lift"),
+        F.when(divisor > 0, n * F.pow(n * hit - docs * p, 2) / divisor).alias("chi2"))
+
+
+def comment_label_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that mark each comment label, over all complete training comments."""
+    return label_terms(_train(spark, data_dir, cap=None))
+
+
 # ---------------------------------------------------------- fixed-score AUCs
 
 def _length_scores(test: DataFrame) -> DataFrame:
@@ -323,6 +350,33 @@ def comment_tfidf_auc_all_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate_targets(train, test, LABELS, parallelism=2)
 
 
+def threshold_report(scores: DataFrame, percents=range(5, 100, 5)) -> DataFrame:
+    """Precision and recall per target when a probability above each threshold is flagged.
+
+    ``scores`` has target, label and probability.  All thresholds are counted in one pass.
+    """
+    hit = F.col("label") == 1
+    counts = [F.struct(F.lit(p).alias("threshold_percent"),
+                       F.count_if(F.col("probability") > p / 100).alias("n_flagged"),
+                       F.count_if((F.col("probability") > p / 100) & hit).alias("n_hit")) for p in percents]
+    named = scores.sparkSession.createDataFrame([(t,) for t in LABELS], "target string")
+    # A row without a label stands for each target, so that one without scored rows is reported too.
+    rows = scores.select("target", "label", "probability").unionByName(
+        named.withColumns({"label": F.lit(None).cast("int"), "probability": F.lit(None).cast("double")}))
+    per_target = rows.groupBy("target").agg(F.count("label").alias("n_test"), F.count_if(hit).alias("n_positive"),
+                                            F.array(*counts).alias("at"))
+    return per_target.select("target", "n_test", "n_positive", F.explode("at").alias("at")).select(
+        "target", "at.threshold_percent", "n_test", "n_positive", "at.n_flagged", "at.n_hit",
+        F.expr("try_divide(at.n_hit, at.n_flagged)").alias("precision"),
+        F.expr("try_divide(at.n_hit, n_positive)").alias("recall"))
+
+
+def comment_threshold_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of each comment classifier at rising probability thresholds."""
+    train, test = _tfidf_sets(spark, data_dir, cap=None)
+    return threshold_report(score_targets(test, fit_targets(train, LABELS, parallelism=2)))
+
+
 def tfidf_size_sweep(train_tokens: DataFrame, test_tokens: DataFrame, sizes: list[int],
                      parallelism: int = 5) -> DataFrame:
     """Held-out ROC area per (bucket count, target), refitting IDF for each count.

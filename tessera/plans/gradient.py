@@ -54,6 +54,18 @@ def gd_weight_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return weight_rows(spark, model)
 
 
+def gd_random_starts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fits from five random starts, which all reach the same weights."""
+    data, rows = points(spark, data_dir), []
+    for seed in range(1, 6):
+        estimator = GradientDescentRegression(maxIter=1000, stepSize=1.0).setStartSeed(seed)
+        model = estimator.fit(data)
+        weights = [*model.coefficients.toArray(), model.intercept]
+        starts = estimator.starting_weights(len(weights) - 1)
+        rows += [(seed, i, float(s), float(w)) for i, (s, w) in enumerate(zip(starts, weights))]
+    return spark.createDataFrame(rows, "seed int, component int, start double, weight double")
+
+
 def given_model() -> GradientDescentRegressionModel:
     return GradientDescentRegressionModel(coefficients=list(GIVEN_WEIGHTS),
                                           intercept=GIVEN_INTERCEPT)

@@ -151,6 +151,16 @@ def run_text_price_report(spark: SparkSession, path: str, out_dir: str,
     return run_price_report(lines, out_dir, variance=True)
 
 
+def file_and_table_moments(lines: DataFrame, prices: DataFrame) -> DataFrame:
+    """Moments of a number file's lines beside those of the column ``price`` it came from.
+
+    ``source`` is 'file' or 'table'; lines that hold no integer are left out.
+    """
+    parsed = parse_integer_lines(lines)
+    return moments(parsed, "price").select(F.lit("file").alias("source"), "*").unionByName(
+        moments(prices, "price").select(F.lit("table").alias("source"), "*"))
+
+
 def price_mean_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of all valid prices, with the quarantine and a text report stored."""
     return run_price_report(_price_lines(spark, data_dir), work_dir(spark, "price-mean"), False)

@@ -174,3 +174,14 @@ def test_refit_and_design_options(spark, scratch):
     got = {r.serial_no: r.prediction for r in scored.collect()}
     tp = tpdf[A.SCORE_FEATURES].to_numpy(float) @ wi[:-1] + wi[-1]
     np.testing.assert_allclose([got[s] for s in tpdf.serial_no], tp, rtol=1e-6)
+
+
+def test_feature_ablation_equals_separate_cross_validations(spark):
+    train = A._train(spark, data_dir("sf0.001"))
+    got = {r.left_out: r for r in A.feature_ablation(train).collect()}
+    assert set(got) == {"none", *A.FEATURES}
+    for left_out in ("none", "cgpa", "serial_no"):
+        scores, _ = A.cross_validation(train, features=[f for f in A.FEATURES if f != left_out])
+        folds = scores.collect()
+        assert got[left_out].n == sum(r.n_test for r in folds)
+        assert got[left_out].mse == pytest.approx(sum(r.mse for r in folds) / len(folds), rel=1e-7)

@@ -310,3 +310,22 @@ def test_binned_area_is_near_the_exact_one(spark):
     for t in C.LABELS:
         assert (binned[t].n, binned[t].n_positive) == (exact[t].n, exact[t].n_positive)
         assert binned[t].roc_auc == pytest.approx(exact[t].roc_auc, abs=0.01)
+
+
+def test_label_terms_of_counted_comments(spark):
+    # Made-up comments: "bad" in six, four of them toxic; "ok" in all ten, six toxic.
+    rows = [(str(i), ("Bad bad " if i < 6 else "") + "ok", int(i < 4 or i > 7), *[0] * 5) for i in range(10)]
+    docs = spark.createDataFrame(rows, "id string, comment_text string, " + ", ".join(f"{t} int" for t in C.LABELS))
+    got = {(r.target, r.token): tuple(r)[2:] for r in C.label_terms(docs).collect()}
+    assert len(got) == 12
+    assert got["toxic", "bad"] == pytest.approx((6, 4, (4 / 6) / 0.6, 10 * (4 * 2 - 2 * 2) ** 2 / (6 * 4 * 6 * 4)))
+    assert got["toxic", "ok"] == (10, 6, 1.0, None) and got["threat", "bad"] == (6, 0, None, None)
+
+
+def test_threshold_report_counts_what_is_flagged(spark):
+    scores = spark.createDataFrame([("toxic", 1, 0.9), ("toxic", 0, 0.5), ("toxic", 1, 0.2)],
+                                   "target string, label int, probability double")
+    got = {(r.target, r.threshold_percent): tuple(r)[2:] for r in C.threshold_report(scores).collect()}
+    assert len(got) == 114
+    assert got["toxic", 5] == (3, 2, 3, 2, 2 / 3, 1.0) and got["toxic", 50] == (3, 2, 1, 1, 1.0, 0.5)
+    assert got["toxic", 95] == (3, 2, 0, 0, None, 0.0) and got["threat", 5] == (0, 0, 0, 0, None, None)

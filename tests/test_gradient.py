@@ -166,3 +166,19 @@ def test_per_step_path_stops_early_on_divergence(spark):
         est.fit(pts)
     # Diverging weights overflow within a few hundred steps, far short of 2,000 passes.
     assert time.perf_counter() - start < 120
+
+
+def test_random_starts_reach_the_same_weights(spark):
+    rows = G.gd_random_starts(spark, data_dir("sf0.001")).collect()
+    assert [(r.seed, r.component) for r in rows] == [(s, c) for s in range(1, 6) for c in range(4)]
+    assert all(0 <= r.start < 1 for r in rows) and len({r.start for r in rows}) == 20
+    expected = _numpy_gd("sf0.001", 3000, 1.0)
+    assert all(r.weight == pytest.approx(expected[r.component], rel=1e-9) for r in rows)
+
+
+def test_random_start_without_steps_is_the_start(spark):
+    estimator = GradientDescentRegression(maxIter=0).setStartSeed(9)
+    by_sums = estimator.fit(G.points(spark, data_dir("sf0.001")))
+    by_passes = estimator.copy({estimator.statsMaxDim: 1}).fit(G.points(spark, data_dir("sf0.001")))
+    for model in (by_sums, by_passes):
+        assert [*model.coefficients.toArray(), model.intercept] == list(estimator.starting_weights(3))
