@@ -50,7 +50,8 @@ def _line_rows(docs: DataFrame, min_words: int, min_words_edited: int) -> DataFr
                 for number, line in enumerate((text or b"").split(b"\n")):
                     words = line.split()
                     if len(words) >= min_words:
-                        rows.append((doc, doc_id, number, _hash(words), len(line),
+                        # Spacing and line ends do not count: hash and size are those of the words.
+                        rows.append((doc, doc_id, number, _hash(words), len(b" ".join(words)),
                                      _halves(words) if len(words) >= min_words_edited else None))
             columns = zip(*rows) if rows else [[]] * 6
             kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.list_(pa.int64()))

@@ -47,3 +47,11 @@ def test_matches_a_comparison_of_all_lines(spark):
     for r in got:
         assert r.text == expected[r.doc_id], r.doc_id
     assert drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_spacing_and_line_ends_do_not_count(spark):
+    line = "ab cd ef gh ij kl mn op qr st"
+    texts = [line, line + "\r", "\t" + line, line.replace(" ", "  "), line + "  ", line.replace(" ", "\t", 1) + "\r\nnew words"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
+    assert got == plain(list(enumerate(texts))) == {0: line, 1: "", 2: "", 3: "", 4: "", 5: "new words"}
