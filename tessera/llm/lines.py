@@ -21,8 +21,10 @@ from tessera.llm.texts import split_by_keys, stored
 from tessera.operators.ranking import row_index
 from tessera.session import read_table
 
-MIN_WORDS = 5  # shorter lines are left alone
-MIN_WORDS_EDITED = 10  # lines that differ in one word count as repeats from this length on
+MIN_WORDS = 1  # blank lines stay, since they separate paragraphs
+# Lines that differ in one word count as repeats if the longer has this many words.  In shorter
+# lines one word is most of what they say: all lines of one word are within one edit.
+MIN_WORDS_EDITED = 5
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _LINES = "doc long, doc_id long, line_no int, line long, size int, halves array<long>"
 
@@ -52,7 +54,7 @@ def _line_rows(docs: DataFrame, min_words: int, min_words_edited: int) -> DataFr
                     if len(words) >= min_words:
                         # Spacing and line ends do not count: hash and size are those of the words.
                         rows.append((doc, doc_id, number, _hash(words), len(b" ".join(words)),
-                                     _halves(words) if len(words) >= min_words_edited else None))
+                                     _halves(words) if len(words) >= min_words_edited - 1 else None))
             columns = zip(*rows) if rows else [[]] * 6
             kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
@@ -72,18 +74,21 @@ def variants(words: list[bytes]) -> np.ndarray:
     return np.concatenate([gaps, before[n:]]).view(np.int64)
 
 
-def _variant_rows(found: DataFrame) -> DataFrame:
-    """age, position and variant per deletion; a row with position -1 has the whole line and its text."""
+def _variant_rows(found: DataFrame, min_words_edited: int) -> DataFrame:
+    """age, position and variant per deletion; a row with position -1 has the whole line and its text.
+
+    Lines under ``min_words_edited`` have only the latter, which meets longer lines that lack a word.
+    """
     def run(batches):
         for batch in batches:
             for text, lines in zip(*(c.to_pylist() for c in batch.columns)):
                 every = text.split(b"\n")
                 for line in lines:
                     words = every[line["line_no"]].split()
-                    n = len(words)
+                    n = len(words) if len(words) >= min_words_edited else 0
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(n + 1, line["age"])), pa.array([*range(n), -1], pa.int32()),
-                         pa.array(variants(words)), pa.array([None] * n + [b" ".join(words)], pa.binary())],
+                         pa.array(variants(words)[-n - 1:]), pa.array([None] * n + [b" ".join(words)], pa.binary())],
                         ["age", "position", "variant", "words"])
 
     return found.select("text", "lines").mapInArrow(run, "age long, position int, variant long, words binary")
@@ -112,7 +117,7 @@ def _without_lines(text: pd.Series, numbers: pd.Series) -> pd.Series:
     return pd.Series([cut(*pair) for pair in zip(text, numbers)], dtype=object)
 
 
-def _edited_lines(docs: DataFrame, lines: DataFrame, firsts: DataFrame) -> DataFrame:
+def _edited_lines(docs: DataFrame, lines: DataFrame, firsts: DataFrame, min_words_edited: int) -> DataFrame:
     """First occurrences (doc, line_no) of lines within one edit of an earlier line."""
     halves = lines.where("halves IS NOT NULL").select("line", F.explode("halves").alias("half")).distinct()
     halves = stored(halves, "halves")
@@ -122,7 +127,7 @@ def _edited_lines(docs: DataFrame, lines: DataFrame, firsts: DataFrame) -> DataF
                             [F.col("doc_id").asc_nulls_first(), F.col("doc"), F.col("line_no")], "age"), "similar")
     wanted = aged.groupBy("doc").agg(F.collect_list(F.struct("line_no", "age")).alias("lines"))
     texts = split_by_keys(docs.select("doc", "text").where("text IS NOT NULL"), "doc", aged)[0]
-    rows = stored(_variant_rows(texts.join(wanted, "doc").dropDuplicates(["doc"])), "variants")
+    rows = stored(_variant_rows(texts.join(wanted, "doc").dropDuplicates(["doc"]), min_words_edited), "variants")
 
     gaps, whole = rows.where("position >= 0"), rows.where("position < 0")
     # Replaced words: both lines lack the word at the same position.
@@ -153,7 +158,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_words_edited
     firsts = stored(lines.groupBy("line", "size").agg(F.min(place).alias("at")).select("line", "size", "at.*"), "firsts")
     first = firsts.select("line", "size", F.col("doc").alias("first_doc"), F.col("line_no").alias("first_no"))
     again = lines.join(first, ["line", "size"]).where("doc <> first_doc OR line_no <> first_no").select("doc", "line_no")
-    removed = again.union(_edited_lines(bodies, lines, firsts))
+    removed = again.union(_edited_lines(bodies, lines, firsts, min_words_edited))
     return stored(removed.groupBy("doc").agg(F.collect_set("line_no").alias("line_nos")), "removed")
 
 

@@ -19,8 +19,9 @@ def plain(rows):
         kept = []
         for line in (text or "").split("\n"):
             words = line.split()
-            repeats = len(words) >= 5 and any(
-                words == w or len(words) >= 10 and len(w) >= 10 and distance(words, w) <= 1 for w in seen)
+            repeats = words and any(
+                words == w or max(len(words), len(w)) >= 5 and abs(len(words) - len(w)) <= 1
+                and distance(words, w) <= 1 for w in seen)
             seen.append(words)
             kept += [] if repeats else [line]
         out[doc_id] = None if text is None else "\n".join(kept)
@@ -55,3 +56,12 @@ def test_spacing_and_line_ends_do_not_count(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
     assert got == plain(list(enumerate(texts))) == {0: line, 1: "", 2: "", 3: "", 4: "", 5: "new words"}
+
+
+def test_short_lines(spark):
+    rows = [(0, "Page header\n\nUnder the Example License version 1.0 only\none two three four"),
+            (1, "Page header\n\nUnder the Example License version 2.0 only\none two three four five"),
+            (2, "Page footer\none two three six")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
+    assert got == plain(rows) == {0: rows[0][1], 1: "", 2: rows[2][1]}
