@@ -1,7 +1,8 @@
 """Secret scan: candidate strings judged by a random forest.
 
-Long strings with digits are candidates for keys and tokens.  Most are harmless:
-numbers, file names, checksums.  A random forest, trained from labelled findings,
+Long strings with digits or capitals are candidates for keys and tokens, and so is
+every value that is assigned to or follows a name like password, whatever its length
+and characters.  Most are harmless: numbers, file names, checksums, plain words.  A random forest, trained from labelled findings,
 removes those false positives by the candidate's length, character transitions,
 dictionary coverage, place in a path, and neighbouring words.
 """
@@ -16,8 +17,16 @@ from pyspark.sql import functions as F
 
 from tessera.llm.texts import stored
 
-_CHARS = "[A-Za-z0-9_+/=-]"
-CANDIDATE = f"(?<!{_CHARS})(?=[A-Za-z_+/=-]*+[0-9]){_CHARS}{{16,}}+"
+_CHARS = "[A-Za-z0-9_+/-]"
+# A run right after "=", or a long one; "=" at its end is padding.
+CANDIDATE = (f"(?<!{_CHARS})(?:(?<==){_CHARS}++|(?=[0-9]|{_CHARS}[a-z_+/-]*+[A-Z0-9])"
+             f"(?=[A-Za-z0-9_+/=-]{{16}}){_CHARS}{{14,}}+)(?:={{1,2}}(?![A-Za-z0-9_+/=-]))?+")
+_SECRET_WORDS = (r"(?i:secret|token|passw|pass.?phrase|passcode|pwd|api.?key|access.?key|private|auth|credential|bearer)")
+# A secret-like name up to its value: name = ", name: Bearer, name is, or only a blank.
+_NAME = (_SECRET_WORDS + r"[\w.-]*+[\"'`\])]*+(?:\s*+[:=]++>?+\s*+[\"'`]?+(?:(?i:bearer|basic)\s++)?+"
+         r"|\s++(?:(?:is|was)\b:?+\s*+)?+(?![\w.-]*+[\"'`]?+\s*+[:=])[\"'`]?+)")
+# Up to the closing quote, or else to the next blank without closing signs.
+_NAMED = _NAME + (r"(?:(?<=\")[^\"\n]++(?=\")|(?<=')[^'\n]++(?=')|(?<=`)[^`\n]++(?=`)|\S*[^\s\"'`,;.)\]}>])")
 AROUND = 60  # characters before and after a candidate that count as its neighbourhood
 MAX_TRAINING_ROWS = 50_000
 TREES = 40
@@ -25,29 +34,38 @@ MIN_PROBABILITY = 0.5
 # Words that are common in names, paths and addresses.
 _COMMON = ("com|org|net|www|http|https|html|index|image|img|file|page|post|user|name|data|test|example|sample|"
            "version|release|build|config|static|public|assets|news|article|category|product|view|main|page")
-_SECRET_WORDS = r"(?i)secret|token|passw|pwd|api.?key|access.?key|private|auth|credential|bearer"
 _HARMLESS_WORDS = r"(?i)commit|checksum|sha-?\d|md5|hash|uuid|digest|revision|isbn|order|serial|card|account|number"
 FEATURES = ("length", "transitions", "distinct", "digits", "hexadecimal", "coverage", "path", "secret_words",
             "harmless_words", "assigned", "quoted")
 
 
-def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """doc_id, start and end (code points), value, and the text just before and after each candidate."""
-    rows = docs.select(F.xxhash64(id_col, text_col).alias("doc"), F.col(id_col).alias("doc_id"),
-                       F.col(text_col).alias("text")).where(F.col("text").rlike(CANDIDATE)).dropDuplicates(["doc"])
-    # Between the candidates lie the pieces of the text; the last piece has no value.
-    pieces = F.transform(F.split("text", CANDIDATE, -1), lambda piece: F.struct(
+def _matches(docs: DataFrame, pattern: str, name: str | None = None) -> DataFrame:
+    """Matches of ``pattern`` with their place; what matches ``name`` at their start belongs to the text before."""
+    # Between the matches lie the pieces of the text; the last piece has no match.
+    pieces = F.transform(F.split("text", pattern, -1), lambda piece: F.struct(
         F.char_length(piece).alias("size"), F.left(piece, F.lit(AROUND)).alias("head"),
         F.right(piece, F.lit(AROUND)).alias("before")))
-    cut = rows.select("doc", "doc_id", F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("value"),
-                      pieces.alias("piece"))
-    cut = cut.withColumn("after", F.slice("piece.head", F.lit(2), F.size("value")))
-    each = cut.select("doc", "doc_id", F.posexplode(F.arrays_zip("value", "piece", "after")).alias("at", "x")).select(
-        "doc", "doc_id", "at", "x.value", "x.piece.size", "x.piece.before", "x.after").where("value IS NOT NULL")
+    cut = docs.where(F.col("text").rlike(pattern)).select(
+        "doc", "doc_id", F.regexp_extract_all("text", F.lit(pattern), F.lit(0)).alias("match"), pieces.alias("piece"))
+    cut = cut.withColumn("after", F.slice("piece.head", F.lit(2), F.size("match")))
+    each = cut.select("doc", "doc_id", F.posexplode(F.arrays_zip("match", "piece", "after")).alias("at", "x")).select(
+        "doc", "doc_id", "at", "x.match", "x.piece.size", "x.piece.before", "x.after").where("match IS NOT NULL")
     so_far = Window.partitionBy("doc").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    end = F.sum(F.col("size") + F.char_length("value")).over(so_far)
-    return each.withColumn("end", end).select(
-        "doc_id", (F.col("end") - F.char_length("value")).alias("start"), "end", "value", "before", "after")
+    end = F.sum(F.col("size") + F.char_length("match")).over(so_far)
+    lead = F.regexp_extract("match", f"^{name}", 0) if name else F.lit("")
+    placed = each.dropDuplicates(["doc", "at"]).withColumn("end", end).withColumn("lead", lead)
+    value = F.expr("substring(match, char_length(lead) + 1)")
+    return placed.select("doc", "doc_id", (F.col("end") - F.char_length(value)).alias("start"), "end", value.alias("value"),
+                         F.right(F.concat("before", "lead"), F.lit(AROUND)).alias("before"), "after")
+
+
+def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """doc_id, start and end (code points), value, and the text just before and after each candidate."""
+    rows = docs.select(F.xxhash64(id_col, text_col).alias("doc"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    found = _matches(rows, CANDIDATE).union(_matches(rows, _NAMED, _NAME))
+    # Both may find a value; the longer one stays, with the longer text before it.
+    best = F.max(F.struct("end", F.char_length("before").alias("known"), "doc_id", "value", "before", "after")).alias("x")
+    return found.groupBy("doc", "start").agg(best).select("x.doc_id", "start", "x.end", "x.value", "x.before", "x.after")
 
 
 def with_features(found: DataFrame) -> DataFrame:

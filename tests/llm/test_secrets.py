@@ -1,7 +1,7 @@
 import random
 import re
 
-from tessera.llm.secrets import CANDIDATE, scan_secrets
+from tessera.llm.secrets import CANDIDATE, candidates, scan_secrets
 
 
 def test_findings_on_held_out_documents(spark):
@@ -31,3 +31,15 @@ def test_findings_on_held_out_documents(spark):
     assert sum(r.is_secret == truth[r.doc_id] for r in held_out) >= 0.97 * len(held_out)
     assert scan_secrets(docs.limit(0), labels).count() == 0
     assert all(r.is_secret for r in scan_secrets(docs, labels.limit(0)).collect())
+
+
+def test_values_of_secret_like_names_are_candidates(spark):
+    # Invented credentials.
+    cases = [("password: ", "hu!2"), ("DB_PASSWORD=", "a.b:c@d!"), ('client_secret = "', "correct horse battery"),
+             ("AWS2_SECRET_ACCESS_KEY=", "short!"), ("Authorization: Bearer ", "ab.cd"), ("the password is ", "swordfish"),
+             ("é api_key=", "0123456789abcdef"), ("secret password: ", "x1"), ("key ", "abcdefghIJKLmnopqrst")]
+    rows = [(i, f'{lead}{value}" and more') for i, (lead, value) in enumerate(cases)]
+    found = {(r.doc_id, r.start, r.value): r for r in candidates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, (lead, value) in enumerate(cases):
+        assert (i, len(lead), value) in found, (lead, [k for k in found if k[0] == i])
+        assert found[i, len(lead), value].before.endswith(lead[-8:])
