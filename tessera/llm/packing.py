@@ -13,7 +13,6 @@ from __future__ import annotations
 import heapq
 import os
 import zlib
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,63 +20,35 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.texts import stored
+from tessera.llm.tokens import slices, text_encoder
 from tessera.session import read_table
 
 SEQUENCE_TOKENS = 4096
 END_TOKEN = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
-_CACHED_WORDS = 600_000  # bounds the memory of a worker's word cache
-_CACHED_BYTES = 64
 _RANKED_TOGETHER = 100_000  # pieces of one length that one task ranks
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(path: str):
-    from tokenizers import Tokenizer
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
-    return Tokenizer.from_file(path), {}
-
-
-def encode_texts(texts: list[bytes], path: str) -> list[bytes]:
-    """Token ids of UTF-8 texts as little-endian unsigned 32-bit numbers.
-
-    The tokenizer drops white space and never joins across it, so words are
-    encoded one by one, and frequent ones only once.
-    """
-    tokenizer, known = _tokenizer(path)
-    if len(known) > _CACHED_WORDS:
-        known.clear()
-    split = [text.split() for text in texts]
-    new = list({word for words in split for word in words if word not in known})
-    codes = tokenizer.encode_batch([word.decode() for word in new], add_special_tokens=False)
-    known.update((word, np.array(code.ids, "<u4").tobytes()) for word, code in zip(new, codes))
-    encoded = [b"".join(map(known.__getitem__, words)) for words in split]
-    for word in new:
-        if len(word) > _CACHED_BYTES:
-            del known[word]
-    return encoded
-
-
 def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
                  sequence_tokens: int = SEQUENCE_TOKENS, end_token: int = END_TOKEN) -> DataFrame:
     """Tokenise documents and cut them into pieces of at most one sequence."""
     end, size = end_token.to_bytes(4, "little"), 4 * sequence_tokens
 
     def run(batches):
-        for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                part = batch.slice(first, 500)
-                texts = [text or b"" for text in part.column(1).to_pylist()]
-                rows = []
-                for doc, ids in zip(part.column(0).to_pylist(), encode_texts(texts, tokenizer_file)):
-                    ids += end
-                    rows += [(doc, at // 4, min(size, len(ids) - at) // 4, zlib.crc32(ids[at:at + size]),
-                              len(ids) // 4) for at in range(0, len(ids), size)]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)],
-                                                 ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
-
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
+        encode = text_encoder(tokenizer_file)
+        for batch in slices(batches):
+            tokens = encode(batch.column("text").fill_null(""))
+            ends = (4 * tokens.offsets.to_numpy().astype(np.int64)).tolist()
+            data, rows = tokens.values.to_numpy().astype("<u4", copy=False).tobytes(), []
+            for doc, first, last in zip(batch.column("doc_id").to_pylist(), ends, ends[1:]):
+                ids = data[first:last] + end
+                rows += [(doc, at // 4, min(size, len(ids) - at) // 4, zlib.crc32(ids[at:at + size]),
+                          len(ids) // 4) for at in range(0, len(ids), size)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)],
+                                             ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     return rows.mapInArrow(run, PIECES)
 
 

@@ -6,20 +6,13 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from tessera.llm.packing import TOKENIZER_FILE, encode_texts, pack_documents, pack_histogram
+from tessera.llm.packing import TOKENIZER_FILE, pack_documents, pack_histogram
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 ODD = ["", "  \n", "Don't  stop now x", "É é ́a İ Σας ß", "<|endoftext|> a<|endoftext|>b", "x" * 500,
        "日本語 текст 123 4.5!?", "a\x1cb\x85c", "ﬁ \U0001f600‍"]
 
 
-def test_word_by_word_equals_whole_text():
-    whole = Tokenizer.from_file(PATH)
-    texts = ODD + [" ".join(random.Random(1).choices(ODD, k=40))]
-    for text, got in zip(texts, encode_texts([t.encode() for t in texts], PATH)):
-        assert np.frombuffer(got, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
-
-
 def test_histogram_packs_hold_every_piece_and_little_padding():
     rng = random.Random(3)
     for counts in ({}, {7: 1000}, {4096: 3, 1: 5}, {i: rng.randint(1, 900) for i in range(1, 4097, 3)}):
