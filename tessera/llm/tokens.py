@@ -117,6 +117,17 @@ def text_encoder(path: str, plain_specials: bool = False) -> Callable[[pa.Array]
     return lambda texts: _lists([code.ids for code in model.encode_batch(texts.to_pylist(), add_special_tokens=False)])
 
 
+def token_texts(path: str) -> list[bytes]:
+    """The bytes that each token of a .tiktoken or .model file stands for, by id."""
+    if path.endswith(".tiktoken"):
+        ranks = token_ranks(path)
+        return sorted(ranks, key=ranks.get)
+    from sentencepiece import SentencePieceProcessor
+    model = SentencePieceProcessor(model_file=path)
+    pieces = ((i, model.id_to_piece(i)) for i in range(model.get_piece_size()))
+    return [bytes([int(piece[1:-1], 16)]) if model.is_byte(i) else piece.replace("▁", " ").encode() for i, piece in pieces]
+
+
 @lru_cache(maxsize=4)
 def safe_cut(path: str) -> re.Pattern | None:
     """Where a text can be cut so that its parts, encoded alone, have the tokens of the whole.
