@@ -83,7 +83,7 @@ def predict_languages(docs: DataFrame, dictionaries: dict[str, bytes], text_col:
     def run(batches):
         classify = _classifier(dictionaries)
         for batch in batches:
-            found = [classify(text) for text in batch.column(0).field(text_col).to_pylist()]
+            found = [classify(text.as_py()) for text in batch.column(0).field(text_col)]
             names, scores = [f[0] for f in found], [f[1] for f in found]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64()),

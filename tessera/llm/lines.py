@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
 from tessera.llm.texts import split_by_keys, stored
+from tessera.llm.tokens import slices
 from tessera.operators.ranking import row_index
 from tessera.session import read_table
 
@@ -25,6 +26,7 @@ MIN_WORDS = 1  # blank lines stay, since they separate paragraphs
 # Lines that differ in one word count as repeats if the longer has this many words.  In shorter
 # lines one word is most of what they say: all lines of one word are within one edit.
 MIN_WORDS_EDITED = 5
+_SLICE_BYTES = 1 << 20  # text whose lines are Python objects at a time
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _LINES = "doc long, doc_id long, line_no int, line long, size int, halves array<long>"
 
@@ -46,7 +48,7 @@ def _halves(words: list[bytes]) -> list[int]:
 
 def _line_rows(docs: DataFrame, min_words: int, min_words_edited: int) -> DataFrame:
     def run(batches):
-        for batch in batches:
+        for batch in slices(batches, slice_bytes=_SLICE_BYTES):
             rows = []
             for doc, doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
                 for number, line in enumerate((text or b"").split(b"\n")):

@@ -53,7 +53,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     def run(batches):
         for batch in batches:
-            found = [fingerprint(text or b"", shingle_words) for text in batch.column(2).to_pylist()]
+            found = [fingerprint(text.as_py() or b"", shingle_words) for text in batch.column(2)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.int64())],
                                              ["doc", "doc_id", "fingerprint"])
 

@@ -18,8 +18,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 23  # texts are encoded in slices of about this size
-_CACHE_BYTES = 96 << 20  # a worker's memory for the pieces that it has encoded
+SLICE_BYTES = 1 << 22  # texts are encoded in slices of about this size
+_CACHE_BYTES = 80 << 20  # a worker's memory for the pieces that it has encoded
 _ENTRY_BYTES = 200  # what a cached piece takes beside its characters and ids
 _CACHED_CHARS = 64
 
