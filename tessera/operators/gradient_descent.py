@@ -219,7 +219,9 @@ class GradientDescentRegressionModel(Model, _GradientDescentParams, MLReadable,
         pred = self.predict_column(F.col(self.getFeaturesCol()))
         if self.getOrDefault(self.predictionAsVector):
             pred = array_to_vector(F.array(pred))
-        return dataset.withColumn(self.getPredictionCol(), pred)
+        # A row without features keeps its place with a NULL prediction.
+        present = F.col(self.getFeaturesCol()).isNotNull()
+        return dataset.withColumn(self.getPredictionCol(), F.when(present, pred))
 
     def sql_body(self, arg: str = "x") -> str:
         terms = [f"{arg}[{i}] * CAST('{w!r}' AS DOUBLE)"

@@ -8,9 +8,12 @@ usable training row.
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.operators import least_squares as ls
+from tessera.operators.features import Standardizer, VectorColumns
+from tessera.operators.gradient_descent import GradientDescentRegression
 from tessera.session import read_table, work_dir
 from tessera.sources.csv import read_numeric_csv
 from tessera.sources.sinks import write_text_report, write_values_in_order
@@ -166,6 +169,30 @@ def read_applicants(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def fit_descent_model(train: DataFrame, features=SCORE_FEATURES, max_iter: int = 1000,
+                      step: float = 0.01) -> PipelineModel:
+    """Join the feature columns, standardise them and fit by gradient descent, as one staged model.
+
+    Rows with a missing feature or label are not learned from.
+    """
+    stages = [VectorColumns(inputCols=list(features), outputCol="scores"),
+              Standardizer(inputCol="scores", outputCol="features"),
+              GradientDescentRegression(labelCol=LABEL, maxIter=max_iter, stepSize=step)]
+    return Pipeline(stages=stages).fit(usable(train, features))
+
+
+def run_descent_job(spark: SparkSession, train_path: str, test_path: str, out_dir: str) -> DataFrame:
+    """Fit the staged gradient-descent model on one set of applicants and predict another.
+
+    The inputs are Parquet or headed CSV (see :func:`read_applicants`).  The model is saved
+    as ``<out_dir>/model``, and the saved model predicts.  An applicant with a missing
+    score gets a NULL prediction.  Returns ``(serial_no, prediction)``.
+    """
+    fit_descent_model(read_applicants(spark, train_path)).write().overwrite().save(f"{out_dir}/model")
+    model = PipelineModel.load(f"{out_dir}/model")
+    return model.transform(read_applicants(spark, test_path)).select(ORDER, "prediction")
+
+
 def run_predict_job(spark: SparkSession, train_path: str, test_path: str, out_dir: str,
                     k: int = K, refit: bool = True, features=FEATURES,
                     intercept: bool = False) -> DataFrame:

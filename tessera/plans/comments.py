@@ -426,6 +426,32 @@ def tfidf_auc_from_csv(spark: SparkSession, train_csv: str, test_csv: str, label
     return evaluate_targets(tr, te, LABELS)
 
 
+def compare_features_from_csv(spark: SparkSession, train_csv: str, test_csv: str, labels_csv: str,
+                              sizes: list[int] | None = None) -> DataFrame:
+    """Held-out ROC area of hashed TF-IDF of several sizes and of word vectors, per label.
+
+    The headed CSV files have the columns that :func:`tfidf_auc_from_csv` reads.  An
+    empty field, quoted or not, is a missing value, and all complete rows take part.
+    Returns features (``tfidf`` or ``word2vec``), num_features, and the columns of
+    :func:`~tessera.operators.classification.evaluate_targets`.
+    """
+    def rows(path: str, columns: list[str]) -> DataFrame:
+        return read_quoted_csv(spark, path, columns).replace("", None)
+
+    # A text file with line breaks in its fields is read by one task; what follows is spread out.
+    parts = spark.sparkContext.defaultParallelism
+    train = checkpoint(prepare_train(rows(train_csv, ["id", "comment_text", *LABELS]), cap=None).repartition(parts))
+    test = checkpoint(_scored(prepare_test(rows(test_csv, ["id", "comment_text"]),
+                                           rows(labels_csv, ["id", *LABELS]))).repartition(parts))
+    hashed = tfidf_size_sweep(_tokens(train), _tokens(test), sizes or SWEEP_SIZES, parallelism=2)
+    vectors, vectors_test = _w2v_sets(train, test)
+    size = len(vectors.select("features").first()["features"]) if not vectors.isEmpty() else None
+    averaged = evaluate_targets(vectors, vectors_test, LABELS, parallelism=2).withColumn("num_features", F.lit(size))
+    return hashed.withColumn("features", F.lit("tfidf")).unionByName(
+        averaged.withColumn("features", F.lit("word2vec"))).select(
+        "features", "num_features", "target", "n_train", "n_test", "n_test_positive", "roc_auc")
+
+
 def comment_word2vec_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """100-dimensional word vectors learned from the prepared training comments."""
     model = tx.fit_word2vec(_tokens(_train(spark, data_dir)))
