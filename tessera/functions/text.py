@@ -12,7 +12,7 @@ def split_list(c: Column, separator: str = ";") -> Column:
 
 def trimmed_elements(arr: Column) -> Column:
     """Remove surrounding white space from each element of a string array."""
-    return F.transform(arr, lambda e: F.regexp_replace(e, r"^\s+|\s+$", ""))
+    return F.transform(arr, lambda e: F.regexp_replace(e, r"\A\s+|\s+\z", ""))
 
 
 def code_points(c: Column) -> Column:

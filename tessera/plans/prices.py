@@ -11,9 +11,9 @@ same answer.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
-from tessera.operators.moments import merge_moments, moments
+from tessera.operators.moments import merge_moments, moment_columns, moments
 from tessera.functions.parsing import strip_line
 from tessera.session import read_table, work_dir
 from tessera.sources.sinks import write_text_report
@@ -111,9 +111,12 @@ def run_price_report(lines: DataFrame, out_dir: str, variance: bool) -> DataFram
     one-row result.
     """
     spark = lines.sparkSession
-    parsed = parse_prices(lines)
+    # The moments are observed while the quarantine is written, so the lines are read once.
+    seen = Observation()
+    parsed = parse_prices(lines).observe(seen, *moment_columns("price"))
     quarantined_lines(parsed).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    result = moments(valid_integers(parsed), "price")
+    found = seen.get
+    result = spark.createDataFrame([(found["n"], found["mean"], found["variance"])], "n bigint, mean double, variance double")
     if not variance:
         result = result.select("n", "mean")
     result.write.mode("overwrite").parquet(f"{out_dir}/result")
@@ -143,7 +146,7 @@ def run_text_price_report(spark: SparkSession, path: str, out_dir: str,
 
     Each file is a chunk.  With ``strict`` any line that is not an integer
     fails the run instead of going to the quarantine.  Strict runs and those with
-    ``line_numbers`` tell where a bad line stands, and so read each file in one task.
+    ``line_numbers`` tell where a bad line stands, which takes a second pass over the files.
     """
     lines = (read_lines if strict or line_numbers else read_split_lines)(spark, path)
     if strict:
@@ -151,6 +154,11 @@ def run_text_price_report(spark: SparkSession, path: str, out_dir: str,
     return run_price_report(lines, out_dir, variance=True)
 
 
+def file_errors(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_line, line)``: number and text of each line of a number file that holds no integer."""
+    return quarantine(read_lines(spark, path)).select(F.col("line_no").alias("file_line"), "line")
+
+
 def file_and_table_moments(lines: DataFrame, prices: DataFrame) -> DataFrame:
     """Moments of a number file's lines beside those of the column ``price`` it came from.
 

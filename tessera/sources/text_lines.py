@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tessera.functions.parsing import integer_line
 
@@ -10,23 +10,27 @@ from tessera.functions.parsing import integer_line
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(chunk, line_no, line)`` for every line of the text files under ``path``.
 
-    ``chunk`` is the file's path and ``line_no`` is 1-based within the file.
-    Each file is read whole by one task (``wholetext``) so line numbers are
-    exact; split very large inputs into many files.  A final newline ends the
-    last line rather than starting an empty one; CRs stay in the line text.
+    ``chunk`` is the file's path and ``line_no`` is 1-based within the file.  Only a
+    line feed ends a line; CRs stay in the text, and nothing follows the last line feed.
+
+    Large files are read in parts by many tasks.  A first pass counts the lines of each
+    part; the sum of the parts before it is where a part's numbers begin.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("chunk"), F.col("value"))
-    body = F.regexp_replace("value", r"\n\z", "")
-    parts = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(
-        F.split(body, "\n", -1))
-    return files.select("chunk", F.posexplode(parts).alias("pos", "line")).select(
-        "chunk", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    rows = spark.read.text(path, lineSep="\n").select(
+        F.input_file_name().alias("chunk"), F.col("_metadata.file_block_start").alias("start"),
+        F.col("_metadata.file_block_length").alias("length"),
+        # Ids rise by one from line to line of a part.
+        F.monotonically_increasing_id().alias("id"), F.col("value").alias("line"))
+    parts = rows.groupBy("chunk", "start", "length").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    before = Window.partitionBy("chunk").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).drop("first", "n")
+    number = F.coalesce(F.col("id") + F.col("before") + 1,
+                        F.raise_error(F.lit("the files were divided differently in the second pass")))
+    return rows.join(parts, ["chunk", "start", "length"], "left").select("chunk", number.cast("bigint").alias("line_no"), "line")
 
 
 def read_split_lines(spark: SparkSession, path: str) -> DataFrame:
-    """As :func:`read_lines`, but large files are split over many tasks and ``line_no`` is NULL,
-    since a part of a file does not know how many lines come before it."""
+    """As :func:`read_lines` in a single pass, with NULL as ``line_no``."""
     return spark.read.text(path, lineSep="\n").select(
         F.input_file_name().alias("chunk"), F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line"))
 

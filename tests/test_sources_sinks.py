@@ -1,11 +1,13 @@
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera import jobs
 from tessera.sources.csv import read_numeric_csv, read_quoted_csv, write_quoted_csv
 from tessera.sources.sinks import read_result_csv, write_result_csv, write_text_report, write_values_in_order
+from tessera.sources.text_lines import read_lines
 from tests.conftest import data_dir
 
 
@@ -99,3 +101,21 @@ def test_values_in_order_have_a_line_per_row(spark, scratch):
     df = spark.createDataFrame([(2, None), (1, 0.5), (3, 0.25)], "i int, v double")
     write_values_in_order(df, "v", [F.col("i").asc()], scratch + "/v")
     assert _text(scratch + "/v") == "0.5\n\n0.25\n"
+
+
+@pytest.mark.parametrize("part_bytes", [7, 40, 1 << 20])
+def test_line_numbers_do_not_depend_on_how_files_are_divided(spark, scratch, part_bytes):
+    # Made-up price files for the test: blank lines, CRs, a long line, and ends with and without a line feed.
+    texts = {"a": "1\n\n22\r\n" + "3" * 50 + "\n\nx\n", "b": "7\n8", "c": "", "d": "\n", "e": "".join(f"{i}\n" for i in range(300))}
+    for name, text in texts.items():
+        with open(f"{scratch}/{name}.txt", "w", newline="") as file:
+            file.write(text)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(part_bytes))
+    try:
+        found = [(r.chunk[-5], r.line_no, r.line) for r in read_lines(spark, scratch).collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    expected = [(name, i + 1, line) for name, text in texts.items()
+                for i, line in enumerate(text.removesuffix("\n").split("\n") if text else [])]
+    assert sorted(found) == sorted(expected)
