@@ -25,7 +25,6 @@ LEVEL = 5
 BLOCK_BYTES = 1 << 13  # a dictionary helps a long text all along if its blocks are encoded on their own
 MIN_MARGIN = 0.002
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _NO_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -62,7 +61,7 @@ def _classifier(dictionaries: dict[str, bytes]):
                                                       write_checksum=False, write_dict_id=False)))
 
     def classify(text: str | None) -> tuple[str, float]:
-        if not coders or not text or not _LETTER.search(text):
+        if not coders or not text or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         data = memoryview(_letters(text).encode())
         blocks = [data[at:at + BLOCK_BYTES] for at in range(0, len(data), BLOCK_BYTES)]

@@ -28,7 +28,9 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_TOKEN = re.compile(r"(?<!\S)\S*?[0-9@]\S*")
+_ADDRESS = re.compile(r"(?<!\S)[^\s@]*+@\S*")
+# Digits, alone or in groups that blanks, dots, brackets, slashes or hyphens join.
+_NUMBER = re.compile(r"(?<![\w@.+-])\(?[0-9]++(?:[\x20().+/-]{1,3}[0-9]++)*+(?![\w@])")
 _EDGE = "\"'()[]{}<>,;:.!?*#$%&|="
 _AROUND = 80  # characters before a value in which its neighbouring words are sought
 
@@ -74,8 +76,6 @@ def _possible(value: str) -> list[str]:
     n = len(_digits(value))
     if "@" in value.strip("@"):
         return ["email"]
-    if n < 7 or len(value) > 40 or any(c not in "0123456789+-./()" for c in value):
-        return []
     return [kind for kind, low, high in (("phone", 7, 15), ("card", 12, 19)) if low <= n <= high]
 
 
@@ -91,7 +91,7 @@ def text_entities(text: str) -> tuple[list[tuple[str, int, int]], list[dict]]:
     values = [{"kind": k, "start": s, "end": e, "value": text[s:e].lower(), "possible": [k],
                "patterns": _patterns(text, s)} for k, s, e in base]
     taken, at = sorted((s, e) for _, s, e in base), 0
-    for m in _TOKEN.finditer(text):
+    for m in sorted([*_ADDRESS.finditer(text), *_NUMBER.finditer(text)], key=re.Match.start):
         token = m.group()
         start = m.start() + len(token) - len(token.lstrip(_EDGE.replace("(", "")))
         end = m.start() + len(token.rstrip(_EDGE))

@@ -124,12 +124,17 @@ class IsolationForest:
         return 2.0 ** (-total / len(self.feature) / self.scale)
 
 
-def fit_forest(features: DataFrame, trees: int = TREES, tree_rows: int = TREE_ROWS) -> IsolationForest | None:
-    """Fit on a sample of about trees * tree_rows rows, chosen by a hash of the features."""
-    rows = features.count()
-    draw = F.pmod(F.xxhash64("features"), F.lit(1 << 30))
-    chosen = features.where(draw * float(rows) < trees * tree_rows * float(1 << 30)).select("features")
-    sample = np.array(sorted(r[0] for r in chosen.limit(2 * trees * tree_rows).collect()))
+def fit_forest(statistics: DataFrame, trees: int = TREES, tree_rows: int = TREE_ROWS) -> IsolationForest | None:
+    """Fit on a sample of about trees * tree_rows rows.
+
+    Rows are drawn one by one, by a hash of id and features, so copies of a text do not
+    come in together and every run draws the same.
+    """
+    rows, size = statistics.count(), trees * tree_rows
+    draw = F.pmod(F.xxhash64("doc_id", "features"), F.lit(1 << 30))
+    chosen = statistics.select("features", draw.alias("draw")).where(F.col("draw") * float(rows) < size * float(1 << 30))
+    # Twice the expected size bounds what the driver takes; ordered, so that even then the same rows stay.
+    sample = np.array(sorted(r[0] for r in chosen.orderBy("draw", "features").limit(2 * size).collect()))
     return IsolationForest(sample, trees, tree_rows) if len(sample) else None
 
 
