@@ -10,8 +10,10 @@ same answer.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 
 from tessera.operators.moments import merge_moments, moment_columns, moments
 from tessera.functions.parsing import strip_line
@@ -289,18 +291,23 @@ PRICE_MOMENTS_MERGED_SQL = PRICE_VARIANCE_REPORT_SQL
 
 # ------------------------------------------------ upserted summary table
 
+_BUCKETS = 256  # a table's rows are dealt over these by hash for its whole life
+
+
+def _bucket(chunk: str) -> Column:
+    return F.pmod(F.xxhash64(chunk), F.lit(_BUCKETS)).cast("int")
+
+
 class ChunkSummaryTable:
     """A stored per-chunk summary table kept current as chunks arrive.
 
-    Each delivery of whole chunks writes a new version of the table: the
-    previous version without the delivered chunks, plus the delivered chunks'
-    fresh summaries.  A chunk delivered again replaces its row; a chunk whose
-    new delivery has no valid line loses its row.  A version counts once its
-    number is appended to the commit log, so a run stopped mid-batch leaves
-    the last committed version intact and the batch can simply be delivered
-    again.  Older versions stay readable.  The table holds one small row per
-    chunk, so rewriting it per delivery costs far less than reading the
-    delivered lines.
+    Rows lie in hash buckets, each in a folder of its own.  A delivery of whole chunks
+    rewrites only the buckets of its chunks, into new folders: their rows without the
+    delivered chunks, plus the fresh summaries.  A chunk delivered again replaces its row;
+    one whose new delivery has no valid line loses its row.  A version is a line in the
+    commit log that names the folder of every bucket, so a run stopped before that line
+    changes nothing, and its batch can simply be delivered again.  Older versions stay
+    readable.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -309,7 +316,7 @@ class ChunkSummaryTable:
 
     def _log(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema("version bigint").parquet(f"{self.path}/commits")
+            return self.spark.read.schema("version bigint, buckets map<int,string>").parquet(f"{self.path}/commits")
         except AnalysisException as e:
             if e.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -322,12 +329,19 @@ class ChunkSummaryTable:
         v = log.agg(F.max("version")).first()[0]
         return int(v or 0)
 
-    def current(self, version: int | None = None) -> DataFrame:
-        """The summary rows of ``version`` (default: the latest committed one)."""
+    def bucket_folders(self, version: int | None = None) -> dict[int, str]:
+        """The folder of each bucket that has rows in ``version`` (default: the latest committed one)."""
         v = self.latest_version() if version is None else version
-        if v == 0:
+        return dict(self._log().where(F.col("version") == v).first()["buckets"]) if v else {}
+
+    def _rows(self, folders: list[str]) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], SUMMARY_SCHEMA)
-        return self.spark.read.schema(SUMMARY_SCHEMA).parquet(f"{self.path}/versions/v={v}")
+        return self.spark.read.schema(SUMMARY_SCHEMA).parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+    def current(self, version: int | None = None) -> DataFrame:
+        """The summary rows of ``version`` (default: the latest committed one)."""
+        return self._rows(list(self.bucket_folders(version).values()))
 
     def upsert(self, batch_lines: DataFrame) -> int:
         """Apply one delivery of whole chunks; returns the committed version.
@@ -336,15 +350,20 @@ class ChunkSummaryTable:
         race for the next version number.
         """
         previous = self.latest_version()
-        version = previous + 1
+        held = self.bucket_folders(previous)
         delivered = batch_lines.select(F.col("chunk").alias("delivered")).distinct()
-        kept = self.current(previous).join(delivered, F.col("chunk").eqNullSafe(F.col("delivered")), "left_anti")
-        fresh = chunk_summaries(batch_lines)
-        nxt = kept.unionByName(fresh)
-        nxt.write.mode("overwrite").parquet(f"{self.path}/versions/v={version}")
-        (self.spark.createDataFrame([(version,)], "version bigint")
+        touched = {row[0] for row in delivered.select(_bucket("delivered")).distinct().collect()}  # at most _BUCKETS
+        kept = self._rows([folder for bucket, folder in held.items() if bucket in touched]).join(
+            delivered, F.col("chunk").eqNullSafe(F.col("delivered")), "left_anti")
+        folder = f"buckets/{uuid.uuid4().hex}"
+        written = kept.unionByName(chunk_summaries(batch_lines)).withColumn("bucket", _bucket("chunk"))
+        written.repartition("bucket").write.partitionBy("bucket").parquet(f"{self.path}/{folder}")
+        stored = self.spark.read.schema(written.schema).parquet(f"{self.path}/{folder}")
+        held = {bucket: old for bucket, old in held.items() if bucket not in touched}
+        held |= {row[0]: f"{folder}/bucket={row[0]}" for row in stored.select("bucket").distinct().collect()}
+        (self.spark.createDataFrame([(previous + 1, held)], "version bigint, buckets map<int,string>")
              .write.mode("append").parquet(f"{self.path}/commits"))
-        return version
+        return previous + 1
 
     def overall(self) -> DataFrame:
         """Overall count, mean and population variance, each chunk counted once."""
