@@ -33,8 +33,9 @@ def test_fingerprint_takes_the_majority_of_every_bit():
     assert fingerprint(b"One two") & (2**64 - 1) == xxhash.xxh64_intdigest(b"one two", 42)
 
 
-@pytest.mark.parametrize("most", [0, 1, 2, 3])
-def test_links_connect_what_all_pairs_connect(spark, most):
+@pytest.mark.parametrize("most, segments, crowded", [
+    (0, 2, 64), (1, 2, 64), (2, 2, 64), (3, 2, 64), (2, 1, 64), (2, 3, 64), (2, 4, 2), (2, 2, 1), (2, 2, 3), (3, 2, 2)])
+def test_links_connect_what_all_pairs_connect(spark, most, segments, crowded):
     rng = random.Random(5)
     prints = {0, 1, -1, -(2**63)}
     for _ in range(30):
@@ -43,7 +44,7 @@ def test_links_connect_what_all_pairs_connect(spark, most):
             prints.add(x)
             for _ in range(rng.randint(1, 2)):
                 x ^= 1 << rng.randrange(63)
-    links = close_fingerprints(spark.createDataFrame([(p,) for p in prints], "fingerprint long"), most)
+    links = close_fingerprints(spark.createDataFrame([(p,) for p in prints], "fingerprint long"), most, segments, crowded)
     got = {r.node: r.component for r in connected_components(links).collect()}
     expected = plain_components(sorted(prints), lambda a, b: distance(a, b) <= most)
     assert {p: got.get(p, p) for p in prints} == expected
