@@ -9,13 +9,15 @@ The mean gradient equals ``(X'X w - X'y) / n``.  For narrow features the fit
 therefore reads the data once, aggregating X'X and X'y in the JVM, and takes
 the steps on those (d+1)^2 numbers; the result is the same sequence of
 iterates as a pass per step.  Wider features take one aggregate pass per step
-over a cached projection.  Rows with a NULL label or features are left out;
+over a cached projection, whose cost follows the vectors' stored entries.  Rows with a NULL label or features are left out;
 non-finite weights raise an error.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -23,7 +25,6 @@ from pyspark.ml.linalg import DenseVector, VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import (HasFeaturesCol, HasInputCol, HasLabelCol, HasMaxIter,
                                      HasOutputCol, HasPredictionCol, HasStepSize)
-from pyspark.ml.stat import Summarizer
 from pyspark.ml.util import (DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable,
                              DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter)
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -96,26 +97,60 @@ class _GradientDescentParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasM
 
 
 def mean_gradient(df: DataFrame, features: str, label: str, weights, intercept: float) -> np.ndarray:
-    """``mean(x * (x.w - y))`` over all rows, x = (features, 1); one aggregate pass.
+    """``mean(x * (x.w - y))`` over all rows with features and label, x = (features, 1); one pass.
 
-    The last entry is the intercept's component.
+    The last entry is the intercept's component.  Only the stored entries of sparse
+    vectors are read.  Partitions add them up per feature before the shuffle, and one
+    number per feature comes back.  Without rows every component is NaN.
     """
-    x = vector_to_array(F.col(features))
-    r = _dot(x, weights) + F.lit(float(intercept)) - F.col(label).cast("double")
-    grad_x = Summarizer.mean(array_to_vector(F.transform(x, lambda v: v * r)))
-    row = df.agg(grad_x.alias("gx"), F.avg(r).alias("gb")).first()
-    return np.append(row["gx"].toArray(), row["gb"])
+    index, value = _entries(F.col(features))
+    rows = df.where(F.col(features).isNotNull() & F.col(label).isNotNull()).select(
+        index.alias("index"), value.alias("value"), F.col(label).cast("double").alias("y"))
+    sums = (rows.mapInArrow(_gradient_sums(np.asarray(weights, float), float(intercept)), "index int, g double, n long")
+                .groupBy("index").agg(F.sum("g").alias("g"), F.sum("n").alias("n")).toPandas())
+    total, n = np.zeros(len(weights) + 1), sums["n"].sum()
+    total[sums["index"]] = sums["g"]
+    return total / n if n else np.full(len(total), np.nan)
 
 
-def _dot(x: Column, weights) -> Column:
+def _gradient_sums(weights: np.ndarray, intercept: float):
+    """Per-partition function: the sums of ``x * (x.w - y)``, one row per feature that occurs.
+
+    The intercept's row has the number of rows that were added up.
+    """
+    def run(batches):
+        total, n, last = np.zeros(len(weights) + 1), 0, len(weights)
+        for batch in batches:
+            row = pc.list_parent_indices(batch.column("index")).to_numpy()
+            index, value = (batch.column(c).flatten().to_numpy() for c in ("index", "value"))
+            r = np.bincount(row, value * weights[index], len(batch)) + intercept - batch.column("y").to_numpy()
+            total[:last] += np.bincount(index, value * r[row], last)
+            total[last] += r.sum()
+            n += len(batch)
+        found = np.append(np.flatnonzero(total[:last]), last)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(found, pa.int32()), pa.array(total[found]), pa.array(np.where(found == last, n, 0))], ["index", "g", "n"])
+    return run
+
+
+def _entries(features: Column) -> tuple[Column, Column]:
+    """Positions and values of a vector's stored entries; a dense vector stores all."""
+    vector = F.unwrap_udt(features)
+    positions = F.slice(F.sequence(F.lit(0), F.size(vector["values"])), F.lit(1), F.size(vector["values"]))
+    return F.coalesce(vector["indices"], positions), vector["values"]
+
+
+def _dot(features: Column, weights) -> Column:
     w = [float(v) for v in weights]
     if len(w) <= 64:
-        expr = F.lit(0.0)
+        x, expr = vector_to_array(features), F.lit(0.0)
         for i, wi in enumerate(w):
             expr = expr + x[i] * F.lit(wi)
         return expr
-    lit_w = F.array(*[F.lit(v) for v in w])
-    return F.aggregate(F.zip_with(x, lit_w, lambda a, b: a * b), F.lit(0.0),
+    # One text constant, which Spark turns into an array once per query.
+    lit_w = F.split(F.lit(" ".join(map(repr, w))), " ").cast("array<double>")
+    index, value = _entries(features)
+    return F.aggregate(F.zip_with(index, value, lambda i, v: v * F.get(lit_w, i)), F.lit(0.0),
                        lambda acc, v: acc + v)
 
 
@@ -181,7 +216,9 @@ class GradientDescentRegression(Estimator, _GradientDescentParams, DefaultParams
 
     def _fit_by_passes(self, dataset: DataFrame, d: int) -> np.ndarray:
         fcol, lcol = self.getFeaturesCol(), self.getLabelCol()
-        cached = dataset.select(fcol, lcol).persist()
+        rows, cores = dataset.select(fcol, lcol), dataset.sparkSession.sparkContext.defaultParallelism
+        # A small table can be a single partition; every pass then would leave the other cores idle.
+        cached = (rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows).persist()
         try:
             w = self.starting_weights(d)
             with np.errstate(over="ignore", invalid="ignore"):
@@ -211,8 +248,7 @@ class GradientDescentRegressionModel(Model, _GradientDescentParams, MLReadable,
         return self._validate_schema(schema)
 
     def predict_column(self, features: Column) -> Column:
-        x = vector_to_array(features)
-        return _dot(x, self.coefficients.toArray()) + F.lit(self.intercept)
+        return _dot(features, self.coefficients.toArray()) + F.lit(self.intercept)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         self._validate_schema(dataset.schema)

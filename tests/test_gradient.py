@@ -3,6 +3,8 @@ import os
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tessera.operators.gradient_descent import (GradientDescentRegression,
                                                 GradientDescentRegressionModel)
@@ -182,3 +184,24 @@ def test_random_start_without_steps_is_the_start(spark):
     by_passes = estimator.copy({estimator.statsMaxDim: 1}).fit(G.points(spark, data_dir("sf0.001")))
     for model in (by_sums, by_passes):
         assert [*model.coefficients.toArray(), model.intercept] == list(estimator.starting_weights(3))
+
+
+def test_wide_sparse_features_match_numpy(spark):
+    rng = np.random.default_rng(4)
+    n, width = 60, 8192
+    dense = np.zeros((n, width))
+    for row in dense[:-1]:
+        row[rng.choice(width, 12, replace=False)] = rng.random(12)
+    dense[-1] = rng.random(width) / 100
+    y = rng.random(n)
+    vectors = [Vectors.sparse(width, np.flatnonzero(x), x[np.flatnonzero(x)]) for x in dense[:-1]] + [Vectors.dense(dense[-1])]
+    rows = [(v, float(label)) for v, label in zip(vectors, y)] + [(None, 1.0), (vectors[0], None)]
+    frame = spark.createDataFrame(rows, StructType([StructField("features", VectorUDT()), StructField("label", DoubleType())]))
+    model = GradientDescentRegression(maxIter=5, stepSize=0.5).fit(frame)
+
+    x, w = np.hstack([dense, np.ones((n, 1))]), np.zeros(width + 1)
+    for _ in range(5):
+        w -= 0.5 * x.T @ (x @ w - y) / n
+    assert np.allclose(model.coefficients.toArray(), w[:-1], atol=1e-12) and np.isclose(model.intercept, w[-1])
+    found = [r.prediction for r in model.transform(frame).collect()]
+    assert np.allclose(found[:n], x @ w) and found[n] is None and np.isclose(found[n + 1], found[0])
