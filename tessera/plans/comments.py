@@ -19,7 +19,7 @@ from tessera.functions.parsing import int_label
 from tessera.functions.text import code_points
 from tessera.operators import text_features as tx
 from tessera.operators.auc import binned_roc_auc, roc_auc
-from tessera.operators.classification import evaluate_targets, fit_targets, score_targets
+from tessera.operators.classification import evaluate_targets, fit_targets, fit_targets_together, score_targets
 from tessera.operators.ranking import kth_smallest
 from tessera.session import checkpoint, read_table, work_dir
 from tessera.sources.csv import read_quoted_csv
@@ -347,7 +347,7 @@ def comment_tfidf_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def comment_tfidf_auc_all_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """As comment_tfidf_auc, trained on every complete training comment (no cap)."""
     train, test = _tfidf_sets(spark, data_dir, cap=None)
-    return evaluate_targets(train, test, LABELS, parallelism=2)
+    return evaluate_targets(train, test, LABELS, together=True)
 
 
 def threshold_report(scores: DataFrame, percents=range(5, 100, 5)) -> DataFrame:
@@ -374,7 +374,7 @@ def threshold_report(scores: DataFrame, percents=range(5, 100, 5)) -> DataFrame:
 def comment_threshold_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of each comment classifier at rising probability thresholds."""
     train, test = _tfidf_sets(spark, data_dir, cap=None)
-    return threshold_report(score_targets(test, fit_targets(train, LABELS, parallelism=2)))
+    return threshold_report(score_targets(test, fit_targets_together(train, LABELS)))
 
 
 def tfidf_size_sweep(train_tokens: DataFrame, test_tokens: DataFrame, sizes: list[int],
