@@ -28,7 +28,8 @@ MIN_WORDS = 1  # blank lines stay, since they separate paragraphs
 MIN_WORDS_EDITED = 5
 _SLICE_BYTES = 1 << 20  # text whose lines are Python objects at a time
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_LINES = "doc long, doc_id long, line_no int, line long, size int, halves array<long>"
+# line and more are 96 bits of one hash, so that different lines of a very large corpus stay apart.
+_LINES = "doc long, doc_id long, line_no int, line long, more int, halves array<long>"
 
 
 def _signed(value: int) -> int:
@@ -39,6 +40,11 @@ def _hash(words: list[bytes], seed: int = 0) -> int:
     return _signed(xxhash.xxh3_64_intdigest(b" ".join(words), seed))
 
 
+def _line_key(words: list[bytes]) -> tuple[int, int]:
+    digest = xxhash.xxh3_128_digest(b" ".join(words))
+    return int.from_bytes(digest[:8], "big", signed=True), int.from_bytes(digest[8:12], "big", signed=True)
+
+
 def _halves(words: list[bytes]) -> list[int]:
     """Keys of which two lines within one edit share at least one."""
     n = len(words)
@@ -54,13 +60,13 @@ def _line_rows(docs: DataFrame, min_words: int, min_words_edited: int) -> DataFr
                 for number, line in enumerate((text or b"").split(b"\n")):
                     words = line.split()
                     if len(words) >= min_words:
-                        # Spacing and line ends do not count: hash and size are those of the words.
-                        rows.append((doc, doc_id, number, _hash(words), len(b" ".join(words)),
+                        # Spacing and line ends do not count: the key is that of the words.
+                        rows.append((doc, doc_id, number, *_line_key(words),
                                      _halves(words) if len(words) >= min_words_edited - 1 else None))
             columns = zip(*rows) if rows else [[]] * 6
             kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                             ["doc", "doc_id", "line_no", "line", "size", "halves"])
+                                             ["doc", "doc_id", "line_no", "line", "more", "halves"])
 
     return docs.select("doc", "doc_id", "text").mapInArrow(run, _LINES)
 
@@ -119,17 +125,25 @@ def _without_lines(text: pd.Series, numbers: pd.Series) -> pd.Series:
     return pd.Series([cut(*pair) for pair in zip(text, numbers)], dtype=object)
 
 
+def _join_documents(rows: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """Join on doc and doc_id, so that documents whose hashes collide stay apart; null ids match."""
+    found = found.withColumnsRenamed({"doc": "_doc", "doc_id": "_doc_id"})
+    same = (F.col("doc") == F.col("_doc")) & F.col("doc_id").eqNullSafe(F.col("_doc_id"))
+    return rows.join(found, same, how).drop("_doc", "_doc_id")
+
+
 def _edited_lines(docs: DataFrame, lines: DataFrame, firsts: DataFrame, min_words_edited: int) -> DataFrame:
-    """First occurrences (doc, line_no) of lines within one edit of an earlier line."""
+    """First occurrences (doc, doc_id, line_no) of lines within one edit of an earlier line."""
     halves = lines.where("halves IS NOT NULL").select("line", F.explode("halves").alias("half")).distinct()
     halves = stored(halves, "halves")
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
     similar = halves.join(shared, "half", "left_semi").select("line").distinct()
     aged = stored(row_index(firsts.join(similar, "line", "left_semi").select("doc_id", "doc", "line_no"),
                             [F.col("doc_id").asc_nulls_first(), F.col("doc"), F.col("line_no")], "age"), "similar")
-    wanted = aged.groupBy("doc").agg(F.collect_list(F.struct("line_no", "age")).alias("lines"))
-    texts = split_by_keys(docs.select("doc", "text").where("text IS NOT NULL"), "doc", aged)[0]
-    rows = stored(_variant_rows(texts.join(wanted, "doc").dropDuplicates(["doc"]), min_words_edited), "variants")
+    wanted = aged.groupBy("doc", "doc_id").agg(F.collect_list(F.struct("line_no", "age")).alias("lines"))
+    texts = split_by_keys(docs.select("doc", "doc_id", "text").where("text IS NOT NULL"), "doc", aged)[0]
+    texts = _join_documents(texts, wanted, "inner").dropDuplicates(["doc", "doc_id"])
+    rows = stored(_variant_rows(texts, min_words_edited), "variants")
 
     gaps, whole = rows.where("position >= 0"), rows.where("position < 0")
     # Replaced words: both lines lack the word at the same position.
@@ -144,24 +158,26 @@ def _edited_lines(docs: DataFrame, lines: DataFrame, firsts: DataFrame, min_word
     words = whole.select("age", "words")
     links = links.join(words, "age").join(words.select(F.col("age").alias("first"), F.col("words").alias("others")), "first")
     found = links.where(_verified("words", "others")).select("age").distinct()
-    return aged.join(found, "age", "left_semi").select("doc", "line_no")
+    return aged.join(found, "age", "left_semi").select("doc", "doc_id", "line_no")
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_words_edited: int = MIN_WORDS_EDITED) -> DataFrame:
     """The lines to remove, from rows of doc (a key of id and text), doc_id and text.
 
-    Returns doc and line_nos, the numbers (from 0) of lines that equal an earlier
+    Returns doc, doc_id and line_nos, the numbers (from 0) of lines that equal an earlier
     line, or differ from it in one word.  Earlier means a smaller doc_id, null
     first, then a smaller line number.
     """
     bodies = docs.select("doc", "doc_id", F.col("text").cast("binary").alias("text"))
     lines = stored(_line_rows(bodies, min_words, min_words_edited), "lines")
     place = F.struct("doc_id", "doc", "line_no")
-    firsts = stored(lines.groupBy("line", "size").agg(F.min(place).alias("at")).select("line", "size", "at.*"), "firsts")
-    first = firsts.select("line", "size", F.col("doc").alias("first_doc"), F.col("line_no").alias("first_no"))
-    again = lines.join(first, ["line", "size"]).where("doc <> first_doc OR line_no <> first_no").select("doc", "line_no")
+    firsts = stored(lines.groupBy("line", "more").agg(F.min(place).alias("at")).select("line", "more", "at.*"), "firsts")
+    first = firsts.select("line", "more", F.col("doc").alias("first_doc"), F.col("doc_id").alias("first_id"),
+                          F.col("line_no").alias("first_no"))
+    again = lines.join(first, ["line", "more"]).where(
+        "doc <> first_doc OR line_no <> first_no OR NOT doc_id <=> first_id").select("doc", "doc_id", "line_no")
     removed = again.union(_edited_lines(bodies, lines, firsts, min_words_edited))
-    return stored(removed.groupBy("doc").agg(F.collect_set("line_no").alias("line_nos")), "removed")
+    return stored(removed.groupBy("doc", "doc_id").agg(F.collect_set("line_no").alias("line_nos")), "removed")
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -172,11 +188,11 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     they do not remove each other's lines.  Other columns are unchanged.
     """
     key = F.xxhash64(id_col, text_col)
-    rows = docs.select(key.alias("doc"), F.struct(*docs.columns).alias("row"))
-    plain = rows.select("doc", F.col("row")[id_col].cast("long").alias("doc_id"), F.col("row")[text_col].alias("text"))
+    rows = docs.select(key.alias("doc"), F.col(id_col).cast("long").alias("doc_id"), F.struct(*docs.columns).alias("row"))
+    plain = rows.select("doc", "doc_id", F.col("row")[text_col].alias("text"))
     removed = repeated_lines(plain, min_words, min_words_edited)
     touched, untouched = split_by_keys(rows, "doc", removed)
-    touched = touched.join(removed, "doc", "left")
+    touched = _join_documents(touched, removed, "left")
     text = F.col("row")[text_col]
     columns = [_without_lines(text, "line_nos").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns]
     return touched.select(*columns).union(untouched.select("row.*"))

@@ -1,6 +1,6 @@
 import random
 
-from tessera.llm.lines import drop_repeated_lines
+from tessera.llm.lines import drop_repeated_lines, repeated_lines
 
 
 def distance(a, b):
@@ -65,3 +65,10 @@ def test_short_lines(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
     assert got == plain(rows) == {0: rows[0][1], 1: "", 2: rows[2][1]}
+
+
+def test_documents_whose_hashes_collide_stay_apart(spark):
+    line = "ab cd ef gh ij kl mn"
+    rows = [(7, 0, f"first\n{line}"), (7, 1, f"{line} op\nsecond"), (7, 2, f"third\n\n{line}"), (7, None, "fourth\nfifth")]
+    got = repeated_lines(spark.createDataFrame(rows, "doc long, doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.line_nos) for r in got) == [(1, [0]), (2, [2])]
