@@ -5,7 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import Observation, functions as F
 
 from tessera.operators import text_features as tx
 from tessera.operators.auc import area_under_curve, roc_auc
@@ -291,6 +291,13 @@ def test_classifiers_find_a_separable_label(spark, separable, query):
         assert r.roc_auc > 0.95
 
 
+def test_scores_after_the_session_observed_rows(spark, separable):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get["n"] == 3
+    assert all(r.roc_auc > 0.95 for r in C.comment_tfidf_auc(spark, separable).collect())
+
+
 def test_size_sweep_reports_every_size_and_target(spark, separable):
     got = C.comment_tfidf_size_sweep(spark, separable, sizes=[64, 256]).collect()
     assert {(r.num_features, r.target) for r in got} == {(n, t) for n in (64, 256) for t in C.LABELS}
