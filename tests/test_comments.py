@@ -296,6 +296,7 @@ def test_scores_after_the_session_observed_rows(spark, separable):
     spark.range(3).observe(seen, F.count("*").alias("n")).collect()
     assert seen.get["n"] == 3
     assert all(r.roc_auc > 0.95 for r in C.comment_tfidf_auc(spark, separable).collect())
+    assert all(r.roc_auc > 0.95 for r in C.comment_tfidf_size_sweep(spark, separable, sizes=[64]).collect())
 
 
 def test_size_sweep_reports_every_size_and_target(spark, separable):
