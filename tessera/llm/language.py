@@ -16,6 +16,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.texts import freeing
 from tessera.session import read_table
 
 PASSAGES = 200  # sampled texts per language, on average; with the two below the model's size is bounded
@@ -90,8 +91,8 @@ def predict_languages(docs: DataFrame, dictionaries: dict[str, bytes], text_col:
                 ["row", "lang_pred", "score", "rejected"])
 
     rows = docs.select(F.struct(*docs.columns).alias("row"))
-    return rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, "
-                                "lang_pred string, score double, rejected boolean")
+    return rows.mapInArrow(freeing(run), f"row {rows.schema['row'].dataType.simpleString()}, "
+                                         "lang_pred string, score double, rejected boolean")
 
 
 def _held_out(doc_id: Column) -> Column:

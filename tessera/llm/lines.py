@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
-from tessera.llm.texts import split_by_keys, stored
+from tessera.llm.texts import freeing, split_by_keys, stored
 from tessera.llm.tokens import slices
 from tessera.operators.ranking import row_index
 from tessera.session import read_table
@@ -68,7 +68,7 @@ def _line_rows(docs: DataFrame, min_words: int, min_words_edited: int) -> DataFr
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
                                              ["doc", "doc_id", "line_no", "line", "more", "halves"])
 
-    return docs.select("doc", "doc_id", "text").mapInArrow(run, _LINES)
+    return docs.select("doc", "doc_id", "text").mapInArrow(freeing(run), _LINES)
 
 
 def variants(words: list[bytes]) -> np.ndarray:
@@ -99,7 +99,7 @@ def _variant_rows(found: DataFrame, min_words_edited: int) -> DataFrame:
                          pa.array(variants(words)[-n - 1:]), pa.array([None] * n + [b" ".join(words)], pa.binary())],
                         ["age", "position", "variant", "words"])
 
-    return found.select("text", "lines").mapInArrow(run, "age long, position int, variant long, words binary")
+    return found.select("text", "lines").mapInArrow(freeing(run), "age long, position int, variant long, words binary")
 
 
 def within_one_edit(a: list[bytes], b: list[bytes]) -> bool:

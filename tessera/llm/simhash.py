@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.texts import split_by_keys, stored
+from tessera.llm.texts import freeing, split_by_keys, stored
 from tessera.session import read_table
 
 SHINGLE_WORDS = 3
@@ -62,7 +62,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     rows = docs.select(F.xxhash64(id_col, text_col).alias("doc"), F.col(id_col).cast("long").alias("doc_id"),
                        F.col(text_col).cast("binary").alias("text"))
-    return rows.mapInArrow(run, "doc long, doc_id long, fingerprint long")
+    return rows.mapInArrow(freeing(run), "doc long, doc_id long, fingerprint long")
 
 
 def _signed(mask: int) -> int:

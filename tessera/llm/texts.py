@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def freeing(run: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """``run``, a function over Arrow batches, which gives unused memory back when it ends.
+
+    A Python worker outlives its task, and Arrow keeps freed memory for later use.
+    """
+    def freed(batches):
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+
+    return freed
+
+
 _SLOTS = 1 << 24  # bits of the filter: a table of at most 2^18 rows is broadcast
 
 

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.texts import freeing
 from tessera.llm.tokens import SLICE_BYTES, safe_cut, slices, text_encoder
 from tessera.session import read_table
 
@@ -58,7 +59,7 @@ def token_counts(docs: DataFrame, tokenizer_file: str, max_tokens: int = MAX_TOK
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sizes, counts], ["doc_id", "n_bytes", "n_tokens"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    counted = rows.mapInArrow(run, "doc_id long, n_bytes long, n_tokens long")
+    counted = rows.mapInArrow(freeing(run), "doc_id long, n_bytes long, n_tokens long")
     return counted.withColumn("over_limit", F.col("n_tokens") > max_tokens)
 
 

@@ -7,6 +7,7 @@
 from __future__ import annotations
 
 import base64
+import copy
 import json
 import os
 import re
@@ -19,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 22  # texts are encoded in slices of about this size
-_CACHE_BYTES = 80 << 20  # a worker's memory for the pieces that it has encoded
+_CACHE_BYTES = 32 << 20  # a task's memory for the pieces that it has encoded
 _ENTRY_BYTES = 200  # what a cached piece takes beside its characters and ids
 _CACHED_CHARS = 64
 
@@ -50,6 +51,12 @@ class _Words:
         specials = [re.escape(token.content) for token in model.get_added_tokens_decoder().values()]
         self._special = re.compile("|".join(["[^\0-\xff]", *specials]))
 
+    def anew(self) -> _Words:
+        """The same encoder without the pieces that this one has encoded."""
+        other = copy.copy(self)
+        other._known, other._size = {}, 0
+        return other
+
     def _encode(self, piece: str) -> bytes:
         if self._special.search(piece):
             ids = self._model.encode(piece, add_special_tokens=False).ids
@@ -92,14 +99,20 @@ def _split_pattern(model) -> str | None:
     return steps[0].get("pattern", {}).get("Regex")
 
 
-@lru_cache(maxsize=4)
 def text_encoder(path: str, plain_specials: bool = False) -> Callable[[pa.Array], pa.ListArray]:
     """A function from texts without nulls to the token ids that the file's library gives.
 
     No tokens are added at either end.  ``plain_specials`` treats strings of special
     tokens in texts as ordinary text, as .model and .tiktoken files always do.
-    The function is kept for the life of a Python worker.
+    A Python worker reads the file once.  What the function remembers of texts goes with it,
+    so a task that makes its own leaves nothing of them to the worker.
     """
+    encode = _loaded(path, plain_specials)
+    return encode.anew() if isinstance(encode, _Words) else encode
+
+
+@lru_cache(maxsize=4)
+def _loaded(path: str, plain_specials: bool) -> Callable[[pa.Array], pa.ListArray]:
     if path.endswith(".model"):
         from sentencepiece import SentencePieceProcessor
         pieces = SentencePieceProcessor(model_file=path)

@@ -1,5 +1,6 @@
 import os
 import random
+import weakref
 
 import pyarrow as pa
 import pytest
@@ -31,6 +32,17 @@ def test_ids_equal_those_of_the_library(name, plain):
     assert encode(pa.array(texts)).to_pylist() == expected  # from the pieces known by now
 
 
+def test_encoder_takes_what_it_remembers_with_it():
+    path = os.path.join(FOLDER, "word_bpe_49k.json")
+    remembered = weakref.WeakSet()
+    for text in ("first words", "other words"):
+        encode = text_encoder(path)
+        encode(pa.array([text]))
+        remembered.add(encode)
+    del encode
+    assert not remembered
+
+
 def test_rank_file_gives_the_ids_of_the_same_vocabulary():
     whole = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
     whole.encode_special_tokens = True
