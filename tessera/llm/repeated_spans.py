@@ -1,13 +1,11 @@
-"""Removal of passages that an earlier document has, by a hash-compared suffix sort.
+"""Removal of passages that an earlier document has, by a suffix sort.
 
 Every window of 50 bytes has an anchor, the smallest hash of the 26-byte strings
 in it, so equal windows have equal anchors.  Consecutive windows with one anchor
 form a piece of text.  Anchors that occur in one document only are dropped early;
 the rest of the pieces meet by anchor, equal pieces are merged, and where different
-pieces share an anchor, their suffixes are sorted.  Prefix polynomial hashes and a
-binary search give the common extension of two suffixes, so that a comparison in
-the merge sort takes logarithmic time; equal hashes are verified on the bytes.
-Neighbours in this order that share 50 bytes are a repeat.
+pieces share an anchor, their suffixes are sorted by their bytes.  Neighbours in this order
+that share 50 bytes are a repeat.
 """
 
 from __future__ import annotations
@@ -28,7 +26,6 @@ ANCHOR = 26
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BYTES = np.random.default_rng(17).integers(0, 1 << 63, 256, np.uint64)
 _BLOCK = 1 << 20
-_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
 
 def _gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -159,68 +156,22 @@ def sorted_suffixes(data: np.ndarray, starts: np.ndarray, group: np.ndarray) ->
     """Sort suffixes by group and their first 50 bytes.
 
     ``group`` is ascending.  Returns the order and, for each place in it, whether
-    the suffix differs from the one before.  All groups are merged at the same time.
+    the suffix differs from the one before.  All groups are sorted at the same time,
+    eight bytes further in each step; suffixes that stand alone by then keep their place.
     """
-    power = np.full(len(data) + 1, _INVERSE)
-    power[0] = 1
-    power = np.cumprod(power)  # of the inverse, so that hashes of different places compare
-    forward = np.full(len(data), _BASE)
-    forward[:1] = 1
-    prefix = np.append(np.uint64(0), np.cumsum(_BYTES[data] * np.cumprod(forward)))
-
-    def common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Length of the common extension, up to 50, by a binary search over prefix hashes."""
-        low, high = np.zeros(len(a), np.int64), np.full(len(a), LENGTH)
-        at_a, at_b, by_a, by_b = prefix[a], prefix[b], power[a], power[b]
-        for _ in range(LENGTH.bit_length()):
-            n = (low + high + 1) >> 1
-            equal = (prefix[a + n] - at_a) * by_a == (prefix[b + n] - at_b) * by_b
-            low, high = np.where(equal, n, low), np.where(equal, high, np.maximum(n - 1, low))
-        return low
-
-    def before(a: np.ndarray, b: np.ndarray, or_equal: np.ndarray) -> np.ndarray:
-        n = common(a, b)
-        last = np.minimum(n, LENGTH - 1)
-        return np.where(n == LENGTH, or_equal, data[a + last] < data[b + last])
-
-    heads = np.flatnonzero(np.append(True, group[1:] != group[:-1])[:len(group)])
-    sizes = np.diff(np.append(heads, len(group)))
     order = np.arange(len(starts))
-    width = 1
-    while len(sizes) and width < sizes.max():  # merge neighbouring runs of this width
-        large = sizes > width
-        first, size = np.repeat(heads[large], sizes[large]), np.repeat(sizes[large], sizes[large])
-        place = np.arange(len(first)) - np.repeat(np.cumsum(sizes[large]) - sizes[large], sizes[large])
-        own = place // width
-        low = np.minimum((own ^ 1) * width, size)
-        other, high = low.copy(), np.minimum(low + width, size)
-        mine, right = starts[order[first + place]], own % 2 == 1
-        open_ = np.flatnonzero(low < high)
-        while len(open_):  # how many of the other run come before this suffix
-            middle = (low[open_] + high[open_]) >> 1
-            less = before(starts[order[first[open_] + middle]], mine[open_], right[open_])
-            low[open_], high[open_] = np.where(less, middle + 1, low[open_]), np.where(less, high[open_], middle)
-            open_ = open_[low[open_] < high[open_]]
-        merged = order.copy()
-        merged[first + own // 2 * 2 * width + place % width + low - other] = order[first + place]
-        order, width = merged, 2 * width
-
-    windows = np.lib.stride_tricks.sliding_window_view(data, LENGTH) if len(data) >= LENGTH else np.zeros((0, LENGTH), np.uint8)
-    new, sorted_ = np.ones(len(order), bool), True
-    for at in range(1, len(order), _BLOCK >> 4):  # verify: equal hashes may stand for different bytes
-        to = min(at + (_BLOCK >> 4), len(order))
-        a, b = windows[starts[order[at - 1:to - 1]]], windows[starts[order[at:to]]]
-        differ = a != b
-        where = differ.argmax(axis=1)[:, None]
-        same_group = group[order[at - 1:to - 1]] == group[order[at:to]]
-        new[at:to] = ~same_group | differ.any(axis=1)
-        wrong = np.take_along_axis(a, where, 1) > np.take_along_axis(b, where, 1)
-        sorted_ &= not (same_group & wrong[:, 0]).any()
-    if sorted_:
-        return order, new
-    keys = [(g, windows[s].tobytes()) for g, s in zip(group.tolist(), starts)]  # hashes have misled the sort
-    order = sorted(range(len(keys)), key=keys.__getitem__)
-    return np.array(order), np.array([True] + [keys[i] != keys[j] for i, j in zip(order, order[1:])])
+    new = np.append(True, group[1:] != group[:-1])[:len(group)]
+    # The eight bytes from each place on as one number, which compares as they do.
+    words = np.ndarray(max(0, len(data) - 7), ">u8", np.ascontiguousarray(data), strides=(1,))
+    for at in (*range(0, LENGTH - 8, 8), LENGTH - 8):
+        tied = np.flatnonzero(~new | np.append(~new[1:], False)[:len(new)])
+        if not len(tied):
+            break
+        word = words[starts[order[tied]] + at].astype(np.uint64)
+        by_word = np.lexsort((word, np.cumsum(new)[tied]))
+        order[tied], word = order[tied[by_word]], word[by_word]
+        new[tied[1:]] |= word[1:] != word[:-1]
+    return order, new
 
 
 def _earliest(codes: np.ndarray, firsts: np.ndarray, contents: list[bytes]) -> tuple[np.ndarray, ...]:

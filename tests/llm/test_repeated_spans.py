@@ -61,3 +61,13 @@ def test_matches_a_comparison_of_all_strings(spark):
             spans[s.start:s.end] = b"\1" * (s.end - s.start)
         assert bytes(spans) == marked
     assert remove_repeated_spans(docs.limit(0)).count() == 0
+
+
+def test_suffixes_sort_by_unsigned_bytes_up_to_the_last():
+    base = bytes([0, 255, 128, 127]) * 13
+    texts = [base[:i] + bytes([b]) + base[i + 1:LENGTH] for i in (0, 7, 8, 41, 42, 48, 49) for b in (0, 1, 127, 128, 255)]
+    starts = np.arange(len(texts)) * LENGTH
+    order, new = sorted_suffixes(np.frombuffer(b"".join(texts), np.uint8), starts, np.zeros(len(texts), np.int64))
+    assert [texts[i] for i in order] == sorted(texts) and new.sum() == len(set(texts))
+    nothing = np.zeros(0, np.int64)
+    assert [len(x) for x in sorted_suffixes(np.zeros(0, np.uint8), nothing, nothing)] == [0, 0]
