@@ -9,13 +9,14 @@ dictionary coverage, place in a path, and neighbouring words.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.texts import stored
+from tessera.session import work_dir
 
 _CHARS = "[A-Za-z0-9_+/-]"
 # A run right after "=", or a long one; "=" at its end is padding.
@@ -100,7 +101,11 @@ def fit_forest(found: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING
     draw = F.pmod(F.xxhash64(*FEATURES, F.monotonically_increasing_id()), F.lit(1 << 30))
     chosen = rows.where(draw * float(total) <= max_rows * float(1 << 30))
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(chosen)
-    return RandomForestClassifier(numTrees=TREES, maxDepth=6, seed=11).fit(assembled.select("features", "label"))
+    forest = RandomForestClassifier(numTrees=TREES, maxDepth=6, seed=11).fit(assembled.select("features", "label"))
+    # A fitted model holds its session by the training summary and then may not reach the executors; a loaded one has none.
+    path = work_dir(found.sparkSession, "forest")
+    forest.save(path)
+    return RandomForestClassificationModel.load(path)
 
 
 def scan_secrets(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",

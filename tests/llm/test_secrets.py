@@ -1,10 +1,14 @@
 import random
 import re
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from tessera.llm.secrets import CANDIDATE, candidates, scan_secrets
 
 
 def test_findings_on_held_out_documents(spark):
+    spark.range(3).observe(Observation(), F.count("*").alias("n")).collect()  # must not keep the forest from scoring
     rng = random.Random(21)
     word = lambda: "".join(rng.choices("aeioubdgklmnrst", k=rng.randint(2, 8)))
     code = lambda chars, n: "0" + "".join(rng.choices(chars, k=n))
